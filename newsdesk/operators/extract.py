@@ -15,28 +15,24 @@ from newsdesk.config import (DEFAULT, PLATFORM_MAIN_APP, PLATFORM_SPORT_APP, PLA
                              SiteConfig)
 from newsdesk.functions.params import param_id, param_int, param_string
 
-HOSTNAME = F.col("device.web_info.hostname")
-PAGE_LOCATION = param_string("page_location")
+def hostname() -> Column:
+    return F.col("device.web_info.hostname")
 
 
-def production_host(cfg: SiteConfig = DEFAULT, host: Column = HOSTNAME) -> Column:
-    """A NULL host, or one ending with the site domain that is not a demo or dev host."""
-    return host.isNull() | (host.endswith(cfg.domain) & ~host.rlike(cfg.internal_host_pattern))
+def page_location() -> Column:
+    return param_string("page_location")
 
 
-def allowed_url(pattern: str, url: Column = PAGE_LOCATION) -> Column:
-    """A NULL URL, or one containing none of the excluded substrings."""
-    return ~F.coalesce(url, F.lit("")).rlike(pattern)
+def production_host(cfg: SiteConfig = DEFAULT, host: Column | None = None) -> Column:
+    """A NULL host, or one ending with the site domain that is not a demo or dev host."""
+    h = hostname() if host is None else host
+    return h.isNull() | (h.endswith(cfg.domain) & ~h.rlike(cfg.internal_host_pattern))
 
 
-def context_columns() -> list[Column]:
-    return [
-        HOSTNAME.alias("hostname"),
-        F.col("device.category").alias("device_category"),
-        F.col("device.operating_system").alias("device_os"),
-        F.col("traffic_source.source").alias("traffic_source"),
-        F.col("traffic_source.medium").alias("traffic_medium"),
-    ]
+def allowed_url(pattern: str, url: Column | None = None) -> Column:
+    """A NULL URL, or one containing none of the excluded substrings."""
+    u = page_location() if url is None else url
+    return ~F.coalesce(u, F.lit("")).rlike(pattern)
 
 
 def web_page_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: str | None = None) -> DataFrame:
@@ -50,7 +46,7 @@ def web_page_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: st
                 F.col("event_day").alias("event_date"),
                 "event_timestamp",
                 "user_pseudo_id",
-                HOSTNAME.alias("hostname"),
+                hostname().alias("hostname"),
                 param_int("ga_session_id").alias("ga_session_id"),
                 param_id("item_id").alias("item_id"),
                 param_string("item_title").alias("item_title"),
@@ -61,7 +57,7 @@ def web_page_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: st
                 param_string("CategoryName").alias("CategoryName"),
                 param_string("tohash").alias("tohash"),
                 param_string("item_publication_date").alias("item_publication_date"),
-                PAGE_LOCATION.alias("page_location"),
+                page_location().alias("page_location"),
                 F.col("device.category").alias("device_category"),
                 F.col("device.operating_system").alias("device_os"),
                 F.col("traffic_source.source").alias("traffic_source"),
@@ -98,7 +94,7 @@ def video_plays(events: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
                 F.col("event_day").alias("event_date"),
                 "event_timestamp",
                 "user_pseudo_id",
-                HOSTNAME.alias("hostname"),
+                hostname().alias("hostname"),
                 F.col("device.category").alias("device_category"),
                 param_id("item_id").alias("item_id"),
                 param_string("item_title").alias("item_title"),
@@ -152,12 +148,12 @@ def content_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: str
                 param_id("item_id").alias("item_id"),
                 param_string("vertical_name").alias("vertical_name"),
                 param_string("tohash").alias("tohash"),
-                web_only(HOSTNAME).alias("hostname"),
+                web_only(hostname()).alias("hostname"),
                 web_only(F.col("traffic_source.source")).alias("traffic_source"),
                 web_only(F.col("traffic_source.medium")).alias("traffic_medium"),
                 F.col("device.category").alias("device_category"),
                 F.col("device.operating_system").alias("device_os"),
-                web_only(PAGE_LOCATION).alias("page_location"),
+                web_only(page_location()).alias("page_location"),
                 web_only(param_string("CategoryName")).alias("CategoryName"),
                 web_only(param_string("item_title")).alias("item_title"),
                 web_only(param_string("createdByUsername")).alias("created_by_username"),

@@ -70,5 +70,6 @@ def split_authors(df: DataFrame, byline: str = "item_author_provider", keep_empt
     A NULL byline gives no rows. Empty pieces stay as ``''`` unless
     ``keep_empty`` is false. Every co-author keeps the row's full measures.
     """
-    out = df.withColumn("author_name", strip(F.explode(F.split(F.col(byline), ",", -1))))
+    out = (df.withColumn("author_name", F.explode(F.split(F.col(byline), ",", -1)))
+           .withColumn("author_name", strip("author_name")))
     return out if keep_empty else out.where(F.col("author_name") != "")

@@ -117,26 +117,22 @@ def _item_runs(groups: DataFrame, first_run: dt.date, last_run: dt.date, lookbac
         F.col("d_pub.v").alias("dict_pub"), "fill")
 
 
-def content_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT,
-                 version: FactVersion = V2, reuse: bool = False) -> DataFrame:
-    """Fact rows left by the daily runs ``first_run..last_run`` run in order.
+def aggregate_views(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT,
+                    version: FactVersion = V2) -> DataFrame:
+    """Step 2 of the plan: counted views of the runs' dates aggregated with sketches and picks."""
+    first_run, last_run = as_date(first_run), as_date(last_run)
+    first = first_run - dt.timedelta(days=cfg.lookback_days)
+    return _aggregate_views(classified_views(events, first, last_run, cfg, version), version)
 
-    Covers event dates ``first_run - lookback .. last_run``. ``events`` is the
-    raw export read with its explicit schema.
 
-    The aggregated rows feed both the dictionary and the output. Left lazy,
-    the optimizer prunes each consumer's unused aggregates and so scans the
-    export twice; with ``reuse=True`` the aggregated rows are checkpointed
-    once (in the session's checkpoint folder), so the export is read once and
-    counts, sketches and picks come from one hash aggregation. Jobs that
-    write tables use it; ad-hoc reads may leave it off.
+def fact_from_groups(groups: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT,
+                     version: FactVersion = V2) -> DataFrame:
+    """Steps 3 and 4 of the plan: per-run dictionaries, the join, and the regroup.
+
+    Every event date of ``groups`` yields output rows, and no other date does.
     """
     first_run, last_run = as_date(first_run), as_date(last_run)
     lookback = cfg.lookback_days
-    views = classified_views(events, first_run - dt.timedelta(days=lookback), last_run, cfg, version)
-    groups = _aggregate_views(views, version)
-    if reuse:
-        groups = groups.checkpoint(eager=True)
     runs = _item_runs(groups, first_run, last_run, lookback)
     joined = (groups.withColumn("run", owner_run(F.col("event_date"), last_run, lookback))
               .join(runs, (F.col("run") == F.col("r_run")) & F.col("item_id").eqNullSafe(F.col("r_item")), "left"))
@@ -162,6 +158,24 @@ def content_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAU
     return regroup(enriched, version.dims)
 
 
+def content_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT,
+                 version: FactVersion = V2) -> DataFrame:
+    """Fact rows left by the daily runs ``first_run..last_run`` run in order.
+
+    Covers event dates ``first_run - lookback .. last_run``. ``events`` is the
+    raw export read with its explicit schema.
+
+    The aggregated rows feed both the dictionary and the output. Left lazy as
+    here, the optimizer prunes each consumer's unused aggregates and scans the
+    export twice; jobs that write tables instead checkpoint the result of
+    ``aggregate_views`` once (in the session's checkpoint folder) and pass it
+    to ``fact_from_groups``, so the export is read once and counts, sketches
+    and picks come from one hash aggregation.
+    """
+    groups = aggregate_views(events, first_run, last_run, cfg, version)
+    return fact_from_groups(groups, first_run, last_run, cfg, version)
+
+
 def regroup(df: DataFrame, dims) -> DataFrame:
     """Sum views and union sketches to the given grain (NULL keys group together)."""
     return df.groupBy(*dims).agg(

@@ -33,26 +33,25 @@ def windowed_plays(events: DataFrame, first: dt.date, last: dt.date, cfg: SiteCo
     return video_plays(win, cfg)
 
 
-def video_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT,
-               reuse: bool = False) -> DataFrame:
-    """Video fact rows left by the daily runs ``first_run..last_run`` run in order.
-
-    ``reuse`` checkpoints the aggregated plays once, as in ``content_fact``.
-    """
+def aggregate_plays(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Plays of the runs' dates aggregated with the viewer sketch and partial dictionary picks."""
     first_run, last_run = as_date(first_run), as_date(last_run)
-    lookback = cfg.lookback_days
-    plays = windowed_plays(events, first_run - dt.timedelta(days=lookback), last_run, cfg)
+    plays = windowed_plays(events, first_run - dt.timedelta(days=cfg.lookback_days), last_run, cfg)
     has_item = F.col("item_id").isNotNull()
     author = F.coalesce("item_author", "content_provider")
-    groups = plays.groupBy(*PLAY_KEYS).agg(
+    return plays.groupBy(*PLAY_KEYS).agg(
         F.count(F.lit(1)).alias("total_video_plays"),
         sketches.user_sketch("user_pseudo_id").alias("users_sketch"),
         F.max(F.when(has_item, latest_key("event_date", "item_title"))).alias("d_title"),
         F.max(F.when(has_item, latest_key("event_date", author))).alias("d_author"),
     )
-    if reuse:
-        groups = groups.checkpoint(eager=True)
-    daily = groups.where(has_item).groupBy("item_id", "event_date").agg(
+
+
+def fact_from_plays(groups: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Per-run title and author dictionaries joined to the aggregated plays."""
+    first_run, last_run = as_date(first_run), as_date(last_run)
+    lookback = cfg.lookback_days
+    daily = groups.where(F.col("item_id").isNotNull()).groupBy("item_id", "event_date").agg(
         F.max("d_title").alias("d_title"), F.max("d_author").alias("d_author"))
     runs = (daily
             .withColumn("r_run", F.explode(runs_covering(F.col("event_date"), first_run, last_run, lookback)))
@@ -68,3 +67,8 @@ def video_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT
         *[c for c in VIDEO_DIMS if c not in ("event_date", "item_id", "item_title", "item_author_provider")],
         "total_video_plays", "users_sketch",
     )
+
+
+def video_fact(events: DataFrame, first_run, last_run, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Video fact rows left by the daily runs ``first_run..last_run`` run in order."""
+    return fact_from_plays(aggregate_plays(events, first_run, last_run, cfg), first_run, last_run, cfg)

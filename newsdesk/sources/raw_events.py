@@ -39,7 +39,14 @@ def window_events(events: DataFrame, start: dt.date, end: dt.date,
         cond = cond & F.col("property").isin(*properties)
     if event_names is not None:
         cond = cond & F.col("event_name").isin(*event_names)
-    day = event_day()
+    if "event_day" in events.columns:
+        # A landed copy is partitioned by event_day: filtering it prunes partitions.
+        return events.where(cond & F.col("event_day").between(F.lit(start), F.lit(end)))
     return (events.where(cond)
-            .withColumn("event_day", day)
+            .withColumn("event_day", event_day())
             .where(F.col("event_day").between(F.lit(start), F.lit(end))))
+
+
+def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
+    """A landed copy of the export, partitioned by ``property`` and ``event_day``."""
+    return spark.read.schema(schemas.LANDED_EVENTS).parquet(path)

@@ -46,48 +46,52 @@ EDITORS = T.StructType([
 ])
 
 
-def _fields(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {"STRING": T.StringType(), "DATE": T.DateType(), "BIGINT": T.LongType(),
+          "BINARY": T.BinaryType(), "DOUBLE": T.DoubleType(), "BOOLEAN": T.BooleanType(),
+          "INT": T.IntegerType(), "TIMESTAMP": T.TimestampType()}
 
 
-CONTENT_DAILY = _fields(
+def columns(spec: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, name TYPE"`` text (simple column types only)."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind.upper()]))
+    return T.StructType(fields)
+
+
+CONTENT_DAILY = columns(
     "platform STRING, page_type STRING, event_date DATE, item_id STRING, vertical_name STRING, "
-    "item_title STRING, item_author_provider STRING, CategoryName STRING, "
-    "created_by_username STRING, tohash STRING, item_publication_date DATE, "
-    "device_category STRING, device_os STRING, hostname STRING, traffic_source STRING, "
-    "traffic_medium STRING, total_views BIGINT, users_sketch BINARY, sessions_sketch BINARY"
+    "item_title STRING, item_author_provider STRING, CategoryName STRING, created_by_username STRING, "
+    "tohash STRING, item_publication_date DATE, device_category STRING, device_os STRING, "
+    "hostname STRING, traffic_source STRING, traffic_medium STRING, total_views BIGINT, "
+    "users_sketch BINARY, sessions_sketch BINARY"
 )
-CONTENT_DAILY_V1 = _fields(
+CONTENT_DAILY_V1 = columns(
     "platform STRING, page_type STRING, event_date DATE, item_id STRING, vertical_name STRING, "
-    "item_title STRING, item_author_provider STRING, CategoryName STRING, "
-    "created_by_username STRING, tohash STRING, item_publication_date DATE, "
-    "total_views BIGINT, users_sketch BINARY, sessions_sketch BINARY"
+    "item_title STRING, item_author_provider STRING, CategoryName STRING, created_by_username STRING, "
+    "tohash STRING, item_publication_date DATE, total_views BIGINT, users_sketch BINARY, "
+    "sessions_sketch BINARY"
 )
-VIDEO_DAILY = _fields(
-    "event_date DATE, item_id STRING, item_title STRING, item_author_provider STRING, "
-    "vertical_name STRING, CategoryName STRING, tohash STRING, hostname STRING, "
-    "device_category STRING, UserPlay STRING, TotalAds BIGINT, VideoProviderID STRING, "
-    "AdsProvider STRING, is_complete STRING, total_video_plays BIGINT, users_sketch BINARY"
+VIDEO_DAILY = columns(
+    "event_date DATE, item_id STRING, item_title STRING, item_author_provider STRING, vertical_name STRING, "
+    "CategoryName STRING, tohash STRING, hostname STRING, device_category STRING, UserPlay STRING, "
+    "TotalAds BIGINT, VideoProviderID STRING, AdsProvider STRING, is_complete STRING, total_video_plays BIGINT, "
+    "users_sketch BINARY"
 )
-CONTENT_MART = _fields(
+CONTENT_MART = columns(
     "platform STRING, page_type STRING, event_date DATE, item_id STRING, item_title STRING, "
-    "item_author_provider STRING, created_by_username STRING, CategoryName STRING, "
-    "vertical_name STRING, tohash STRING, item_publication_date DATE, device_category STRING, "
-    "device_os STRING, hostname STRING, traffic_source STRING, traffic_medium STRING, "
-    "total_views BIGINT, users_sketch BINARY, sessions_sketch BINARY, "
-    "author_main_section STRING, author_daily_goal STRING, editor_full_name STRING, "
-    "editor_main_section STRING, editor_daily_goal STRING"
+    "item_author_provider STRING, created_by_username STRING, CategoryName STRING, vertical_name STRING, "
+    "tohash STRING, item_publication_date DATE, device_category STRING, device_os STRING, "
+    "hostname STRING, traffic_source STRING, traffic_medium STRING, total_views BIGINT, "
+    "users_sketch BINARY, sessions_sketch BINARY, author_main_section STRING, author_daily_goal STRING, "
+    "editor_full_name STRING, editor_main_section STRING, editor_daily_goal STRING"
 )
-VIDEO_MART = _fields(
+VIDEO_MART = columns(
     "item_id STRING, item_title STRING, item_author_provider STRING, vertical_name STRING, "
-    "CategoryName STRING, tohash STRING, event_date DATE, hostname STRING, "
-    "device_category STRING, user_play STRING, video_provider_id STRING, ads_provider STRING, "
-    "is_complete STRING, total_ads BIGINT, total_video_plays BIGINT, users_sketch BINARY"
-)
-LANDED_EVENTS = _fields(
-    "property STRING, event_date STRING, event_day DATE, event_timestamp BIGINT, "
-    "event_name STRING, user_pseudo_id STRING, "
-    "event_params ARRAY<STRUCT<key: STRING, value: STRUCT<string_value: STRING, int_value: BIGINT>>>, "
-    "device STRUCT<category: STRING, operating_system: STRING, web_info: STRUCT<hostname: STRING>>, "
-    "traffic_source STRUCT<source: STRING, medium: STRING>"
+    "CategoryName STRING, tohash STRING, event_date DATE, hostname STRING, device_category STRING, "
+    "user_play STRING, video_provider_id STRING, ads_provider STRING, is_complete STRING, "
+    "total_ads BIGINT, total_video_plays BIGINT, users_sketch BINARY"
 )
+LANDED_EVENTS = T.StructType(
+    RAW_EVENTS.fields[:2] + [T.StructField("event_day", T.DateType())] + RAW_EVENTS.fields[2:])

@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsdesk.sources.schemas import columns
+
 RUN_LOG = "run_log"
-RUN_LOG_SCHEMA = T.StructType.fromDDL("job STRING, as_of DATE, finished_at TIMESTAMP")
+RUN_LOG_SCHEMA = columns("job STRING, as_of DATE, finished_at TIMESTAMP")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -96,12 +98,21 @@ class TableStore:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet {clause} "
                 f"LOCATION '{self.path(table)}'")
-            if partition_by:
+            if partition_by and self._folder_exists(self.path(table)):
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.name(table)
 
+    def _folder_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The table, with columns in its declared order (partition columns in place)."""
+        df = self.spark.table(self.name(table))
+        if table in self._schemas:
+            return df.select(*self._schemas[table][0].fieldNames())
+        return df
 
     def partition_dates(self, table: str) -> list[dt.date]:
         """Dates of the table's partitions, from the catalog (no data is read)."""
@@ -116,6 +127,18 @@ class TableStore:
     def _columns(self, table: str) -> list[str]:
         return self.spark.table(self.name(table)).columns
 
+    def _prepared(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows in the table's column order, rebalanced on its partition columns.
+
+        The rebalance lets adaptive execution cut each partition's rows into
+        files of the advisory size: a large date is split over several tasks
+        and small dates are merged, instead of every task writing a small file
+        into every date it holds.
+        """
+        parts = self._schemas.get(table, (None, ()))[1]
+        out = df.select(*self._columns(table))
+        return out.hint("rebalance", *parts) if parts else out
+
     def _empty_select(self, table: str) -> str:
         schema, parts = self._schemas[table]
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
@@ -132,18 +155,22 @@ class TableStore:
             self.spark.sql(
                 f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (event_date = DATE'{day.isoformat()}')")
 
-    def replace_dates(self, table: str, df: DataFrame, first: dt.date, last: dt.date) -> None:
+    def replace_dates(self, table: str, df: DataFrame, first: dt.date, last: dt.date,
+                      dates_with_rows=None) -> None:
         """Make the dates ``first..last`` hold exactly the rows of ``df``.
 
-        ``df`` must only hold rows of those dates. Dates without rows end absent;
-        other dates are untouched.
+        Dates without rows end absent; other dates are untouched. When the
+        caller knows which dates ``df`` has rows for, only the other stored
+        window dates are emptied first, and the dynamic overwrite swaps the
+        rest; otherwise every stored window date is emptied first.
         """
         window = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         stored = set(self.partition_dates(table))
-        self.clear_dates(table, [d for d in window if d in stored])
+        keep = set(dates_with_rows) if dates_with_rows is not None else set()
+        self.clear_dates(table, [d for d in window if d in stored and d not in keep])
         rows = df.where(F.col("event_date").between(F.lit(first), F.lit(last)))
         with _overwrite_mode(self.spark, "dynamic"):
-            rows.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)
+            self._prepared(table, rows).write.insertInto(self.name(table), overwrite=True)
 
     def expire_before(self, table: str, cutoff: dt.date) -> None:
         """Remove every date before ``cutoff``."""
@@ -152,7 +179,12 @@ class TableStore:
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
         with _overwrite_mode(self.spark, "static"):
-            df.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)
+            self._prepared(table, df).write.insertInto(self.name(table), overwrite=True)
+
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for; leave the others."""
+        with _overwrite_mode(self.spark, "dynamic"):
+            self._prepared(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.select(*self._columns(table)).write.insertInto(self.name(table))
