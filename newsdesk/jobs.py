@@ -79,7 +79,7 @@ def run_date(spark: SparkSession, data_dir: str, as_of=None) -> dt.date:
 
 
 def _span(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "inputs")
     if wh.store.root not in _SPANS:
         _SPANS[wh.store.root] = wh.event_span()
     return _SPANS[wh.store.root]
@@ -93,20 +93,28 @@ def _window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return dates.refresh_window(as_of, DEFAULT.lookback_days)
 
 
+def history(spark: SparkSession, data_dir: str, as_of: dt.date) -> Warehouse:
+    """The warehouse holding facts and marts as of the run date ``as_of``."""
+    return warehouse(spark, data_dir, f"as-of-{as_of.isoformat()}")
+
+
 def _content_mart(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
     t = run_date(spark, data_dir, as_of)
-    return warehouse(spark, data_dir).content_mart_at(t), t
+    wh = history(spark, data_dir, t)
+    wh.fact_through("v2", t, start=_span(spark, data_dir)[0])
+    return wh.content_mart_at(t), t
 
 
 def _video_mart(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
     t = run_date(spark, data_dir, as_of)
-    return warehouse(spark, data_dir).video_mart_at(t), t
+    wh = history(spark, data_dir, t)
+    wh.fact_through("video", t, start=_span(spark, data_dir)[0])
+    return wh.video_mart_at(t), t
 
 
 def _fact(spark, data_dir, kind: str, as_of=None) -> DataFrame:
     t = run_date(spark, data_dir, as_of)
-    wh = warehouse(spark, data_dir)
-    return wh.fact_through(kind, t, start=_span(spark, data_dir)[0])
+    return history(spark, data_dir, t).fact_through(kind, t, start=_span(spark, data_dir)[0])
 
 
 # -- extraction and classification (one refresh window, per event) -------------
@@ -183,17 +191,17 @@ def classify_app_screen_views_v1(spark: SparkSession, data_dir: str, as_of=None)
 def content_daily_v2_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One daily run of the content fact into its own table; returns the table."""
     t = run_date(spark, data_dir, as_of)
-    return warehouse(spark, data_dir, "single_run").run("v2", t)
+    return warehouse(spark, data_dir, f"single-run-{t.isoformat()}").run("v2", t)
 
 
 def content_daily_v1_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = run_date(spark, data_dir, as_of)
-    return warehouse(spark, data_dir, "single_run").run("v1", t)
+    return warehouse(spark, data_dir, f"single-run-{t.isoformat()}").run("v1", t)
 
 
 def video_daily_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = run_date(spark, data_dir, as_of)
-    return warehouse(spark, data_dir, "single_run").run("video", t)
+    return warehouse(spark, data_dir, f"single-run-{t.isoformat()}").run("video", t)
 
 
 def content_daily_v2_backfill(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -253,7 +261,7 @@ def video_mart_weighted_ads(spark: SparkSession, data_dir: str, as_of=None) -> D
 
 def _chain(spark, data_dir, as_of) -> tuple[Warehouse, dt.date]:
     t = run_date(spark, data_dir, as_of)
-    wh = warehouse(spark, data_dir, "morning")
+    wh = warehouse(spark, data_dir, f"morning-{t.isoformat()}")
     wh.prepare_chain(t)
     return wh, t
 
@@ -280,14 +288,14 @@ def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def staff_mapping_view(spark: SparkSession, data_dir: str, as_of=None, view_name: str = "staff_mapping") -> DataFrame:
     """Publish observed byline/creator pairs with roster attributes as a named view."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "inputs")
     mapping = marts.staff_mapping(_fact(spark, data_dir, "v2", as_of), wh.authors(), wh.editors())
     mapping.createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 
 def author_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "inputs")
     return reports.author_report(_fact(spark, data_dir, "v1", as_of), wh.editors())
 
 
@@ -478,7 +486,7 @@ def editor_daily_report(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def export_result_csv(spark: SparkSession, data_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
     """Export last week's audience by section as CSV and return the rows read back."""
     answer = audience_by_section(spark, data_dir, as_of)
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "inputs")
     path = folder or f"{wh.store.root}/exports/audience_by_section"
     export.export_csv(answer, path)
     schema = answer.schema

@@ -76,6 +76,7 @@ class TableStore:
         self.database = "newsdesk_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         self._schemas: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
+        self._last_runs: dict | None = None
 
     # -- catalog -----------------------------------------------------------
     def name(self, table: str) -> str:
@@ -193,17 +194,22 @@ class TableStore:
     def _ensure_log(self) -> None:
         self.ensure(RUN_LOG, RUN_LOG_SCHEMA, partition_by=())
 
+    def _log(self) -> dict:
+        """Latest recorded run date per job, read once and kept in step with ``record_run``."""
+        if self._last_runs is None:
+            self._ensure_log()
+            rows = self.read(RUN_LOG).groupBy("job").agg(F.max("as_of")).collect()
+            self._last_runs = {job: day for job, day in rows}
+        return self._last_runs
+
     def record_run(self, job: str, as_of: dt.date) -> None:
         self._ensure_log()
         row = self.spark.createDataFrame([(job, as_of)], "job STRING, as_of DATE") \
             .withColumn("finished_at", F.current_timestamp())
         self.append(RUN_LOG, row)
+        log = self._log()
+        log[job] = max(as_of, log[job]) if log.get(job) else as_of
 
     def last_run(self, job: str) -> dt.date | None:
-        self._ensure_log()
-        (value,) = self.read(RUN_LOG).where(F.col("job") == job).agg(F.max("as_of")).first()
-        return value
-
-    def has_run(self, job: str, as_of: dt.date) -> bool:
-        self._ensure_log()
-        return self.read(RUN_LOG).where((F.col("job") == job) & (F.col("as_of") == F.lit(as_of))).limit(1).count() > 0
+        """The latest run date recorded as finished for ``job``."""
+        return self._log().get(job)
