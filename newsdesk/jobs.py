@@ -94,8 +94,13 @@ def _window(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def history(spark: SparkSession, data_dir: str, as_of: dt.date) -> Warehouse:
-    """The warehouse holding facts and marts as of the run date ``as_of``."""
-    return warehouse(spark, data_dir, f"as-of-{as_of.isoformat()}")
+    """The warehouse holding facts and marts as of the run date ``as_of``.
+
+    Its backfills read a landed, date-partitioned copy of the export.
+    """
+    wh = warehouse(spark, data_dir, f"as-of-{as_of.isoformat()}")
+    wh.land()
+    return wh
 
 
 def _content_mart(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
@@ -262,6 +267,7 @@ def video_mart_weighted_ads(spark: SparkSession, data_dir: str, as_of=None) -> D
 def _chain(spark, data_dir, as_of) -> tuple[Warehouse, dt.date]:
     t = run_date(spark, data_dir, as_of)
     wh = warehouse(spark, data_dir, f"morning-{t.isoformat()}")
+    wh.land()
     wh.prepare_chain(t)
     return wh, t
 
@@ -391,6 +397,18 @@ def audience_explicit_range(spark: SparkSession, data_dir: str, as_of=None, firs
     return metrics.audience(mart, ("platform", "page_type"), dates.date_range(first, last))
 
 
+def section_daily_series(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Daily views, unique users and sessions per section over the last complete days."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.audience(mart, ("event_date", "vertical_name"), dates.last_n_days(t, days), order_by="keys")
+
+
+def platform_share_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last week's article views per section and platform with each platform's share of the section."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.platform_share(mart, dates.last_week(t))
+
+
 def traffic_by_source_medium(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("traffic_source", "traffic_medium", "page_type"), dates.last_n_days(t, 7),

@@ -241,3 +241,17 @@ def content_with_video(content_mart: DataFrame, video_mart: DataFrame, period: P
 
 
 FRONT_PAGES = (HOMEPAGE, SECTION_PAGE)
+
+
+def platform_share(mart: DataFrame, period: Period, key: str = "vertical_name") -> DataFrame:
+    """Each platform's article views within a section, with its share of the section's views.
+
+    The share's denominator is a window over the already aggregated
+    (section, platform) rows, so no event-level data is windowed.
+    """
+    per = (scope(mart, period, [ITEM]).groupBy(key, "platform")
+           .agg(F.sum("total_views").alias("total_views"),
+                sketches.estimate("users_sketch").alias("unique_users")))
+    section_total = F.sum("total_views").over(Window.partitionBy(key))
+    return (per.withColumn("share_of_section", F.round(F.col("total_views") / section_total, 4))
+            .orderBy(F.col(key).asc_nulls_first(), F.col("total_views").desc(), "platform"))

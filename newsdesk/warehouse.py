@@ -34,6 +34,7 @@ from newsdesk.plans.video import aggregate_plays, fact_from_plays
 from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events
 from newsdesk.sources.rosters import load_authors, load_editors
+from newsdesk.sources.landing import LANDED, land_raw_events
 from newsdesk.sources.tables import TableStore
 
 CONTENT_TABLES = {"v2": "content_daily", "v1": "content_daily_v1"}
@@ -46,7 +47,7 @@ VIDEO_MART = "video_mart"
 class Warehouse:
     def __init__(self, spark: SparkSession, store: TableStore, events_path: str,
                  authors_path: str | None = None, editors_path: str | None = None,
-                 cfg: SiteConfig = DEFAULT, batch_days: int = 31):
+                 cfg: SiteConfig = DEFAULT, batch_days: int = 92):
         self.spark = spark
         self.store = store
         self.events_path = events_path
@@ -54,11 +55,29 @@ class Warehouse:
         self.editors_path = editors_path
         self.cfg = cfg
         self.batch_days = batch_days
+        self._landed = False
 
     # -- inputs ------------------------------------------------------------
     def events(self) -> DataFrame:
+        """The events: the landed copy when this warehouse has landed the export, else the export."""
+        if self._landed:
+            return self.store.read(LANDED)
         return read_raw_events(self.spark, self.events_path)
 
+    def land(self) -> DataFrame:
+        """Land the export once, partitioned by property and event day, and read it from then on.
+
+        Later runs and backfill batches then read only the partitions of their
+        dates, instead of scanning the whole export each time.
+        """
+        if self.store.last_run(LANDED) is None:
+            land_raw_events(self.spark, self.events_path, self.store)
+            self.store.record_run(LANDED, dt.date.today())
+        else:
+            self.store.ensure(LANDED, schemas.LANDED_EVENTS, partition_by=("property", "event_day"))
+        self._landed = True
+        return self.store.read(LANDED)
+
     def authors(self) -> DataFrame:
         return load_authors(self.spark, self.authors_path)
 
