@@ -78,10 +78,17 @@ def run_date(spark: SparkSession, data_dir: str, as_of=None) -> dt.date:
     return _span(spark, data_dir)[1]
 
 
-def _span(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
+def inputs(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse holding the landed copy of ``data_dir``'s export (landed on first use)."""
     wh = warehouse(spark, data_dir, "inputs")
+    wh.land()
+    return wh
+
+
+def _span(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
+    wh = inputs(spark, data_dir)
     if wh.store.root not in _SPANS:
-        _SPANS[wh.store.root] = wh.event_span()
+        _SPANS[wh.store.root] = wh.landed_span()
     return _SPANS[wh.store.root]
 
 
@@ -99,7 +106,7 @@ def history(spark: SparkSession, data_dir: str, as_of: dt.date) -> Warehouse:
     Its backfills read a landed, date-partitioned copy of the export.
     """
     wh = warehouse(spark, data_dir, f"as-of-{as_of.isoformat()}")
-    wh.land()
+    wh.use_landed(inputs(spark, data_dir))
     return wh
 
 
@@ -267,7 +274,7 @@ def video_mart_weighted_ads(spark: SparkSession, data_dir: str, as_of=None) -> D
 def _chain(spark, data_dir, as_of) -> tuple[Warehouse, dt.date]:
     t = run_date(spark, data_dir, as_of)
     wh = warehouse(spark, data_dir, f"morning-{t.isoformat()}")
-    wh.land()
+    wh.use_landed(inputs(spark, data_dir))
     wh.prepare_chain(t)
     return wh, t
 
@@ -316,7 +323,10 @@ def author_rolling_average_warm_up(spark: SparkSession, data_dir: str, as_of=Non
 
 
 def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the export as a table partitioned by property and event day; bad rows are quarantined."""
+    """Land the export as a table partitioned by property and event day; bad rows are quarantined.
+
+    Landing again replaces the landed dates; nothing is appended twice.
+    """
     wh = warehouse(spark, data_dir, "landing")
     return landing.land_raw_events(spark, wh.events_path, wh.store)
 

@@ -115,13 +115,14 @@ class TableStore:
             return df.select(*self._schemas[table][0].fieldNames())
         return df
 
-    def partition_dates(self, table: str) -> list[dt.date]:
-        """Dates of the table's partitions, from the catalog (no data is read)."""
+    def partition_dates(self, table: str, column: str = "event_date") -> list[dt.date]:
+        """Distinct dates of a date partition column, from the catalog (no data is read)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        out = []
+        out = set()
         for (spec,) in rows:
-            value = dict(kv.split("=", 1) for kv in spec.split("/"))["event_date"]
-            out.append(dt.date.fromisoformat(value))
+            value = dict(kv.split("=", 1) for kv in spec.split("/"))[column]
+            if value != "__HIVE_DEFAULT_PARTITION__":
+                out.add(dt.date.fromisoformat(value))
         return sorted(out)
 
     # -- writes ------------------------------------------------------------

@@ -55,13 +55,13 @@ class Warehouse:
         self.editors_path = editors_path
         self.cfg = cfg
         self.batch_days = batch_days
-        self._landed = False
+        self._landed: TableStore | None = None
 
     # -- inputs ------------------------------------------------------------
     def events(self) -> DataFrame:
-        """The events: the landed copy when this warehouse has landed the export, else the export."""
-        if self._landed:
-            return self.store.read(LANDED)
+        """The events: a landed copy when one is in use, else the export itself."""
+        if self._landed is not None:
+            return self._landed.read(LANDED)
         return read_raw_events(self.spark, self.events_path)
 
     def land(self) -> DataFrame:
@@ -75,9 +75,19 @@ class Warehouse:
             self.store.record_run(LANDED, dt.date.today())
         else:
             self.store.ensure(LANDED, schemas.LANDED_EVENTS, partition_by=("property", "event_day"))
-        self._landed = True
+        self._landed = self.store
         return self.store.read(LANDED)
 
+    def use_landed(self, other: "Warehouse") -> None:
+        """Read events from another warehouse's landed copy of the same export."""
+        other.land()
+        self._landed = other.store
+
+    def landed_span(self) -> tuple[dt.date, dt.date]:
+        """First and last event day of the landed copy, from its partition list."""
+        days = self._landed.partition_dates(LANDED, "event_day")
+        return days[0], days[-1]
+
     def authors(self) -> DataFrame:
         return load_authors(self.spark, self.authors_path)
 
