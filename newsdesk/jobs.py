@@ -33,7 +33,7 @@ from newsdesk.plans import accuracy, marts, metrics, reports
 from newsdesk.plans.content import classified_views, content_fact
 from newsdesk.plans.video import windowed_plays
 from newsdesk.sources import export, landing
-from newsdesk.sources.raw_events import read_raw_events, window_events
+from newsdesk.sources.raw_events import window_events
 from newsdesk.sources.tables import TableStore, shared_root
 from newsdesk.streaming import live
 from newsdesk.warehouse import Warehouse
@@ -93,7 +93,8 @@ def _span(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_events(spark, input_paths(data_dir)[0])
+    """The events of ``data_dir``: its landed copy, so window reads prune to their dates."""
+    return inputs(spark, data_dir).events()
 
 
 def _window(as_of: dt.date) -> tuple[dt.date, dt.date]:
