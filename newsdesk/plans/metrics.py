@@ -26,23 +26,47 @@ def _order(df: DataFrame, metric: str, keys) -> DataFrame:
     return df.orderBy(F.col(metric).desc(), *[F.col(k).asc_nulls_first() for k in keys])
 
 
+# Named platform scopes a question can ask for.
+PLATFORM_SCOPES = {
+    "all": None,
+    "web": ("Web",),
+    "apps": ("Main_App", "Sport_App"),
+    "main_app": ("Main_App",),
+    "sport_app": ("Sport_App",),
+}
+
+
 def scope(mart: DataFrame, period: Period | None = None, page_types=None, platforms=None,
-          date_col: str = "event_date") -> DataFrame:
+          date_col: str = "event_date", sections=None) -> DataFrame:
+    """Rows of a period, page types, platforms (a list or a name in ``PLATFORM_SCOPES``) and sections.
+
+    Sections compare exactly; a question about a section does not include a
+    brand byline's own section unless that section is named too.
+    """
     out = mart
     if period is not None:
         out = out.where(period.contains(date_col))
     if page_types:
         out = out.where(F.col("page_type").isin(*page_types))
+    if isinstance(platforms, str):
+        platforms = PLATFORM_SCOPES[platforms]
     if platforms:
         out = out.where(F.col("platform").isin(*platforms))
+    if sections:
+        out = out.where(F.col("vertical_name").isin(*sections))
     return out
 
 
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows of an answer, for a quick look."""
+    return df.limit(n)
+
+
 def audience(mart: DataFrame, by, period: Period | None = None, page_types=None, platforms=None,
-             order_by: str | None = "total_views") -> DataFrame:
+             order_by: str | None = "total_views", sections=None) -> DataFrame:
     """Views, unique users and sessions per ``by`` over a period of the content mart."""
     keys = list(by)
-    out = (scope(mart, period, page_types, platforms)
+    out = (scope(mart, period, page_types, platforms, sections=sections)
            .groupBy(*keys)
            .agg(F.sum("total_views").alias("total_views"),
                 sketches.estimate("users_sketch").alias("unique_users"),

@@ -139,3 +139,12 @@ def test_compare_periods_keeps_null_section_once(spark):
     out = metrics.compare_periods(mart, "vertical_name", dates.this_week("2026-12-31"),
                                   dates.last_week("2026-12-31"), labels=("this_week", "last_week")).collect()
     assert [(r["vertical_name"], r["views_this_week"], r["views_last_week"]) for r in out] == [(None, 4, 6)]
+
+
+def test_platform_and_section_scopes(spark):
+    rows = [dict(BASE, platform=p, vertical_name=v, total_views=1, users=["u"])
+            for p in ("Web", "Main_App", "Sport_App") for v in ("news", "featured")]
+    mart = fact_df(spark, schemas.CONTENT_MART, rows)
+    apps = metrics.audience(mart, ("platform",), platforms="apps", sections=["news"]).collect()
+    assert sorted((r["platform"], r["total_views"]) for r in apps) == [("Main_App", 1), ("Sport_App", 1)]
+    assert metrics.preview(mart, 2).count() == 2
