@@ -420,6 +420,12 @@ def platform_share_by_section(spark: SparkSession, data_dir: str, as_of=None) ->
     return metrics.platform_share(mart, dates.last_week(t))
 
 
+def new_articles_first_day_views(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Views and unique users of each article published in the last complete days, on its first day."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.first_day_views(mart, dates.last_n_days(t, days))
+
+
 def traffic_by_source_medium(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("traffic_source", "traffic_medium", "page_type"), dates.last_n_days(t, 7),

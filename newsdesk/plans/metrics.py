@@ -279,3 +279,17 @@ def platform_share(mart: DataFrame, period: Period, key: str = "vertical_name")
     section_total = F.sum("total_views").over(Window.partitionBy(key))
     return (per.withColumn("share_of_section", F.round(F.col("total_views") / section_total, 4))
             .orderBy(F.col(key).asc_nulls_first(), F.col("total_views").desc(), "platform"))
+
+
+def first_day_views(mart: DataFrame, publication: Period) -> DataFrame:
+    """Views and unique users of each article on its own publication date, per byline.
+
+    Only views dated on the publication date count, so an article's first
+    day is compared across authors regardless of how long it stays read.
+    """
+    rows = (scope(mart, publication, [ITEM]).where(F.col("item_id").isNotNull())
+            .where(F.col("event_date") == F.col("item_publication_date")))
+    return (rows.groupBy("item_author_provider", "item_id", "item_publication_date")
+            .agg(F.sum("total_views").alias("first_day_views"),
+                 sketches.estimate("users_sketch").alias("first_day_users"))
+            .orderBy(F.col("first_day_views").desc(), "item_id"))

@@ -148,3 +148,11 @@ def test_platform_and_section_scopes(spark):
     apps = metrics.audience(mart, ("platform",), platforms="apps", sections=["news"]).collect()
     assert sorted((r["platform"], r["total_views"]) for r in apps) == [("Main_App", 1), ("Sport_App", 1)]
     assert metrics.preview(mart, 2).count() == 2
+
+
+def test_first_day_views_counts_only_the_publication_date(spark):
+    rows = [dict(BASE, item_publication_date=day("2026-12-29"), event_date=day(d), total_views=v, users=["u"])
+            for d, v in (("2026-12-29", 4), ("2026-12-30", 9))]
+    mart = fact_df(spark, schemas.CONTENT_MART, rows)
+    out = metrics.first_day_views(mart, dates.last_n_days("2026-12-31", 7)).collect()
+    assert [(r["item_id"], r["first_day_views"], r["first_day_users"]) for r in out] == [("1", 4, 1)]
