@@ -206,6 +206,7 @@ class Warehouse:
         """The content mart rebuilt from the fact through ``as_of`` (reused when already built)."""
         a = as_date(as_of)
         self.fact_through("v2", a)
+        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
         if self.store.last_run(CONTENT_MART) != a:
             self.rebuild_content_mart(a)
         return self.store.read(CONTENT_MART)
@@ -213,6 +214,7 @@ class Warehouse:
     def video_mart_at(self, as_of) -> DataFrame:
         a = as_date(as_of)
         self.fact_through("video", a)
+        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
         if self.store.last_run(VIDEO_MART) != a:
             self.rebuild_video_mart(a)
         return self.store.read(VIDEO_MART)
@@ -247,6 +249,10 @@ class Warehouse:
     def window_summary(self, as_of) -> DataFrame:
         """Rows and measure totals per table and window date, for checking a morning run."""
         first, last = refresh_window(as_date(as_of), self.cfg.lookback_days)
+        self._fact_table("v2")
+        self._fact_table("video")
+        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
+        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
         parts = []
         for name, measure in (("content_daily", "total_views"), ("video_daily", "total_video_plays"),
                               ("content_mart", "total_views"), ("video_mart", "total_video_plays")):
