@@ -56,10 +56,12 @@ def brute_force_views(spark, data_dir):
             .withColumn("item_publication_date", publication_date("d_item_publication_date")))
 
 
-def test_daily_run_matches_brute_force(spark, sf001):
-    events = read_raw_events(spark, os.path.join(sf001, "raw_events.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_run_matches_brute_force(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    events = read_raw_events(spark, os.path.join(data_dir, "raw_events.parquet"))
     fact = content_fact(events, AS_OF, AS_OF)
-    views = brute_force_views(spark, sf001)
+    views = brute_force_views(spark, data_dir)
     key = list(CONTENT_DIMS_V2)
     exact = views.groupBy(*key).agg(
         F.count(F.lit(1)).alias("exact_views"),
@@ -89,8 +91,9 @@ def test_fact_rows_are_unique_on_dimensions(spark, sf001):
     assert fact.count() == fact.select(*CONTENT_DIMS_V2).distinct().count()
 
 
-def test_video_run_matches_brute_force(spark, sf001):
-    events = read_raw_events(spark, os.path.join(sf001, "raw_events.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_video_run_matches_brute_force(spark, data_root, scale):
+    events = read_raw_events(spark, os.path.join(data_root, scale, "raw_events.parquet"))
     lo = AS_OF - dt.timedelta(days=5)
     plays = windowed_plays(events, lo, AS_OF)
     d = video_dictionary(plays).select(F.col("item_id").alias("d_item"), F.col("item_title").alias("d_title"),

@@ -53,7 +53,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql_name,cols", CASES)
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_reference(spark, data_root, query, sql_name, cols, scale):
     data_dir = os.path.join(data_root, scale)
     ours = spark_rows(getattr(jobs, query)(spark, data_dir), cols)
