@@ -2,8 +2,8 @@
 
 Each file computes one query's result directly from the input tables, named
 ``raw_events``, ``authors`` and ``editors``. They are independent restatements
-used to check the Spark plans, not part of them. ``{web_page_views}`` inside a
-file stands for the text of ``web_page_views.sql``.
+used to check the Spark plans, not part of them. ``{web_page_views}`` and
+``{app_screen_views}`` inside a file stand for the text of those files.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
-    if "{web_page_views}" in text:
-        text = text.replace("{web_page_views}", reference_sql("web_page_views"))
+    for part in ("web_page_views", "app_screen_views"):
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", reference_sql(part))
     return text

@@ -9,7 +9,7 @@ WITH plays AS (
   FROM raw_events r
   WHERE r.property = 'main' AND r.event_name = 'Video'
 )
-SELECT event_date, item_id, count(*) AS plays, coalesce(sum(total_ads), 0) AS ads
+SELECT event_date, item_id, count(*) AS plays, CAST(coalesce(sum(total_ads), 0) AS BIGINT) AS ads
 FROM plays
 WHERE hostname IS NULL OR (ends_with(hostname, 'example.com') AND NOT regexp_matches(hostname, 'demo|dev'))
 GROUP BY event_date, item_id

@@ -49,6 +49,12 @@ CASES = [
       "page_type"]),
     ("exact_unique_users", "exact_unique_users",
      ["event_date", "platform", "total_views", "unique_users", "unique_sessions"]),
+    ("classify_main_app_screen_views", "main_app_page_types",
+     ["event_date", "event_timestamp", "user_pseudo_id", "ga_session_id", "item_id", "item_type",
+      "firebase_screen_class", "vertical_name", "tohash", "page_type"]),
+    ("classify_sport_app_screen_views", "sport_app_page_types",
+     ["event_date", "event_timestamp", "user_pseudo_id", "ga_session_id", "item_id", "vertical_name", "page_type"]),
+    ("video_dictionary", "video_dictionary", ["item_id", "item_title", "item_author_provider"]),
 ]
 
 
