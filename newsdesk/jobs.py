@@ -551,6 +551,13 @@ def content_video_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return metrics.content_with_video(content, video, dates.last_n_days(t, 7)).orderBy("event_date", "item_id")
 
 
+def video_plays_per_article_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per item and day of the last complete week: views, plays, and plays per hundred views."""
+    content, t = _content_mart(spark, data_dir, as_of)
+    video, _ = _video_mart(spark, data_dir, t)
+    return metrics.plays_per_views(metrics.content_with_video(content, video, dates.last_n_days(t, 7)))
+
+
 # -- business questions over the video mart ------------------------------------------
 
 def video_by_provider(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

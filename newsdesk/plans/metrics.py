@@ -293,3 +293,10 @@ def first_day_views(mart: DataFrame, publication: Period) -> DataFrame:
             .agg(F.sum("total_views").alias("first_day_views"),
                  sketches.estimate("users_sketch").alias("first_day_users"))
             .orderBy(F.col("first_day_views").desc(), "item_id"))
+
+
+def plays_per_views(both: DataFrame) -> DataFrame:
+    """Video plays per hundred page views for rows of ``content_with_video`` (no plays counts as 0)."""
+    rate = F.round(F.coalesce(F.col("total_video_plays"), F.lit(0)) * F.lit(100.0) / F.col("total_views"), 2)
+    return (both.withColumn("plays_per_100_views", rate)
+            .orderBy(F.col("plays_per_100_views").desc(), "item_id", "event_date"))

@@ -156,3 +156,10 @@ def test_first_day_views_counts_only_the_publication_date(spark):
     mart = fact_df(spark, schemas.CONTENT_MART, rows)
     out = metrics.first_day_views(mart, dates.last_n_days("2026-12-31", 7)).collect()
     assert [(r["item_id"], r["first_day_views"], r["first_day_users"]) for r in out] == [("1", 4, 1)]
+
+
+def test_plays_per_hundred_views(spark):
+    both = spark.createDataFrame([("1", day("2026-12-30"), 10, 3), ("2", day("2026-12-30"), 4, None)],
+                                 "item_id string, event_date date, total_views bigint, total_video_plays bigint")
+    got = {r["item_id"]: r["plays_per_100_views"] for r in metrics.plays_per_views(both).collect()}
+    assert got == {"1": 30.0, "2": 0.0}
