@@ -257,6 +257,14 @@ def sketch_accuracy_report(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return accuracy.accuracy_report(classified_views(events, lo, hi, DEFAULT, V2), content_fact(events, t, t))
 
 
+def sketch_accuracy_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Estimated against exact unique users per date and section over one daily run's window."""
+    t = run_date(spark, data_dir, as_of)
+    events = _events(spark, data_dir)
+    return accuracy.accuracy_by(accuracy.event_level_views(events, t), content_fact(events, t, t),
+                                ["event_date", "vertical_name"])
+
+
 # -- marts and views -------------------------------------------------------------
 
 def content_mart_rebuild(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -69,3 +69,16 @@ def test_monthly_users_are_not_sums_of_daily_users(spark, sf001, built):
     by_day = (content.where((F.col("platform") == "Web") & dates.last_month(T).contains("event_date"))
               .groupBy("event_date").agg(sketches.estimate("users_sketch").alias("u")))
     assert web["unique_users"] < total(by_day, "u")
+
+
+def test_section_estimates_within_bound(spark, sf001):
+    from newsdesk.plans import accuracy
+    from newsdesk.plans.content import content_fact
+    from newsdesk.sources.raw_events import read_raw_events
+
+    report = jobs.sketch_accuracy_by_section(spark, sf001, T)
+    assert report.count() > 0
+    assert report.where(~F.col("within_bound") | F.col("estimated_users").isNull()).count() == 0
+    events = read_raw_events(spark, f"{sf001}/raw_events.parquet")
+    views = accuracy.event_level_views(events, T)
+    assert views.count() == total(content_fact(events, T, T), "total_views")
