@@ -43,6 +43,7 @@ _SPANS: dict[str, tuple[dt.date, dt.date]] = {}
 
 
 def input_paths(data_dir: str) -> tuple[str, str, str]:
+    """The event export and the two rosters inside an input folder."""
     base = data_dir.rstrip("/")
     return f"{base}/raw_events.parquet", f"{base}/authors.parquet", f"{base}/editors.parquet"
 
@@ -208,11 +209,13 @@ def content_daily_v2_run(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 
 def content_daily_v1_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One daily run of the first-version content fact (no device, host or traffic columns) into its own table."""
     t = run_date(spark, data_dir, as_of)
     return warehouse(spark, data_dir, f"single-run-{t.isoformat()}").run("v1", t)
 
 
 def video_daily_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One daily run of the video fact into its own table; returns the table."""
     t = run_date(spark, data_dir, as_of)
     return warehouse(spark, data_dir, f"single-run-{t.isoformat()}").run("video", t)
 
@@ -223,10 +226,15 @@ def content_daily_v2_backfill(spark: SparkSession, data_dir: str, as_of=None) ->
 
 
 def content_daily_v1_backfill(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The first-version content fact after daily runs from the export's first date through ``as_of``.
+
+    This version keeps three months of history.
+    """
     return _fact(spark, data_dir, "v1", as_of)
 
 
 def video_daily_backfill(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The video fact after daily runs from the export's first date through ``as_of``."""
     return _fact(spark, data_dir, "video", as_of)
 
 
@@ -268,10 +276,16 @@ def sketch_accuracy_by_section(spark: SparkSession, data_dir: str, as_of=None) -
 # -- marts and views -------------------------------------------------------------
 
 def content_mart_rebuild(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The content mart rebuilt from the stored content fact.
+
+    Excluded sections are dropped, staff attributes attached, and the brand
+    byline's section relabelled after regrouping.
+    """
     return _content_mart(spark, data_dir, as_of)[0]
 
 
 def video_mart_rebuild(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The video mart rebuilt from the stored video fact, with the ad count summed out of the grain."""
     return _video_mart(spark, data_dir, as_of)[0]
 
 
@@ -296,6 +310,7 @@ def content_mart_refresh(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 
 def video_mart_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """From the state of the morning before: daily video run, then the video mart's window refresh."""
     wh, t = _chain(spark, data_dir, as_of)
     wh.run("video", t)
     return wh.refresh_video_mart(t)
@@ -317,16 +332,19 @@ def staff_mapping_view(spark: SparkSession, data_dir: str, as_of=None, view_name
 
 
 def author_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily and monthly views, users and sessions per item and single co-author, from the first-version fact."""
     wh = warehouse(spark, data_dir, "inputs")
     return reports.author_report(_fact(spark, data_dir, "v1", as_of), wh.editors())
 
 
 def author_rolling_average(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each author's daily views over the last three weeks with a seven-calendar-day rolling average."""
     t = run_date(spark, data_dir, as_of)
     return reports.author_rolling_average(_fact(spark, data_dir, "v1", t), t)
 
 
 def author_rolling_average_warm_up(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """As ``author_rolling_average``, but every shown average also counts the six days before the shown range."""
     t = run_date(spark, data_dir, as_of)
     return reports.author_rolling_average(_fact(spark, data_dir, "v1", t), t, warm_up=True)
 
@@ -343,55 +361,65 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- business questions over the content mart ---------------------------------------
 
 def audience_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last week's views, users and sessions per section and page type, all platforms."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("vertical_name", "page_type"), dates.last_week(t))
 
 
 def audience_by_author(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """This month's article views, users and sessions per byline with the author's roster section."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("item_author_provider", "author_main_section"), dates.this_month(t),
                             page_types=[classify.ITEM])
 
 
 def audience_by_editor(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's article views, users and sessions per creating editor."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("editor_full_name", "editor_main_section"), dates.last_month(t),
                             page_types=[classify.ITEM])
 
 
 def audience_by_platform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Yesterday's article views, users and sessions per platform."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("platform",), dates.yesterday(t), page_types=[classify.ITEM])
 
 
 def audience_by_page_type(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Views, users and sessions per page type over the last seven complete days."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("page_type",), dates.last_n_days(t, 7))
 
 
 def audience_daily_series(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Daily site totals of views, users and sessions over the last complete days (a trend line's table)."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("event_date",), dates.last_n_days(t, days), order_by="keys")
 
 
 def audience_monthly_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly views, users and sessions per platform over the whole mart history."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.monthly_audience(mart, t, ("platform",))
 
 
 def sponsored_content_audience(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's views, users and sessions per sponsored item and campaign tag."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("item_id", "item_title", "tohash"), dates.last_month(t),
                             page_types=[classify.SPONSORED])
 
 
 def newsflash_audience(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """This week's newsflash views, users and sessions per section and platform."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("vertical_name", "platform"), dates.this_week(t),
                             page_types=[classify.NEWSFLASH])
 
 
 def front_pages_audience(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Yesterday's home page and section front audience per platform, page type and section."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("platform", "page_type", "vertical_name"), dates.yesterday(t),
                             page_types=list(metrics.FRONT_PAGES))
@@ -435,23 +463,27 @@ def new_articles_first_day_views(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def traffic_by_source_medium(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Web views, users and sessions per acquisition source, medium and page type over the last seven days."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("traffic_source", "traffic_medium", "page_type"), dates.last_n_days(t, 7),
                             platforms=[PLATFORM_WEB])
 
 
 def traffic_by_host(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's web views, users and sessions per host name and page type."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("hostname", "page_type"), dates.last_month(t), platforms=[PLATFORM_WEB])
 
 
 def traffic_by_device(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's article views, users and sessions per platform, device category and operating system."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.audience(mart, ("platform", "device_category", "device_os"), dates.last_month(t),
                             page_types=[classify.ITEM])
 
 
 def compare_weeks_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Article views per section this week and last week side by side, with the change."""
     mart, t = _content_mart(spark, data_dir, as_of)
     both = metrics.compare_periods(mart, "vertical_name", dates.this_week(t), dates.last_week(t),
                                    page_types=[classify.ITEM], labels=("this_week", "last_week"))
@@ -460,6 +492,7 @@ def compare_weeks_by_section(spark: SparkSession, data_dir: str, as_of=None) ->
 
 
 def compare_months_by_platform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Views and users per platform for this month so far and last month side by side."""
     mart, t = _content_mart(spark, data_dir, as_of)
     both = metrics.compare_periods(mart, "platform", dates.this_month(t), dates.last_month(t), with_users=True,
                                    labels=("this_month", "last_month"))
@@ -468,12 +501,14 @@ def compare_months_by_platform(spark: SparkSession, data_dir: str, as_of=None) -
 
 
 def author_goal_gap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per author: articles published yesterday against the daily goal typed in the roster."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.goal_gap(mart, t, ["item_author_provider", "author_main_section", "author_daily_goal"],
                             "author_daily_goal", dates.yesterday(t))
 
 
 def author_goal_gap_scaled(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per author: articles published this month against the daily goal times the days of the month so far."""
     mart, t = _content_mart(spark, data_dir, as_of)
     period = dates.this_month(t)
     return metrics.goal_gap(mart, t, ["item_author_provider", "author_main_section", "author_daily_goal"],
@@ -481,47 +516,56 @@ def author_goal_gap_scaled(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def editor_goal_gap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per editor: articles created and published yesterday against the editor's daily goal."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.goal_gap(mart, t, ["editor_full_name", "editor_main_section", "editor_daily_goal"],
                             "editor_daily_goal", dates.yesterday(t))
 
 
 def top_articles_yesterday(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """The most-viewed articles of yesterday across all platforms, with unique users."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.top_articles(mart, dates.yesterday(t), k)
 
 
 def top_articles_per_section(spark: SparkSession, data_dir: str, as_of=None, k: int = 5) -> DataFrame:
+    """The most-viewed articles of each section over the last seven complete days."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.top_articles_per_section(mart, dates.last_n_days(t, 7), k)
 
 
 def author_daily_average(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Average daily article views per byline over the days on which it had views."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.daily_average(mart, dates.last_n_days(t, days), "item_author_provider")
 
 
 def articles_published_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Distinct articles published last month per section, by publication date."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.articles_published(mart, t, ["vertical_name"], dates.last_month(t))
 
 
 def articles_published_by_author(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Distinct articles each byline published this month, by publication date."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.articles_published(mart, t, ["item_author_provider"], dates.this_month(t))
 
 
 def articles_published_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly series of distinct articles published per platform, by publication month."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.articles_published_monthly(mart, t)
 
 
 def staff_daily_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each author's morning figures in one row (yesterday, month to date, average, published, top article)."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.staff_daily_report(mart, t, "item_author_provider")
 
 
 def editor_daily_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each editor's morning figures in one row, as ``staff_daily_report``."""
     mart, t = _content_mart(spark, data_dir, as_of)
     return metrics.staff_daily_report(mart, t, "editor_full_name")
 
@@ -554,6 +598,7 @@ def ad_hoc_mart_sql(spark: SparkSession, data_dir: str, as_of=None, statement: s
 
 
 def content_video_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per item and day of the last week, page views next to video plays without multiplying either."""
     content, t = _content_mart(spark, data_dir, as_of)
     video, _ = _video_mart(spark, data_dir, t)
     return metrics.content_with_video(content, video, dates.last_n_days(t, 7)).orderBy("event_date", "item_id")
@@ -569,26 +614,31 @@ def video_plays_per_article_view(spark: SparkSession, data_dir: str, as_of=None)
 # -- business questions over the video mart ------------------------------------------
 
 def video_by_provider(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Video plays, ads and unique viewers per video provider over the last seven complete days."""
     mart, t = _video_mart(spark, data_dir, as_of)
     return metrics.video_performance(mart, ("video_provider_id",), dates.last_n_days(t, 7))
 
 
 def video_by_ads_provider(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's video plays, ads and unique viewers per ad network."""
     mart, t = _video_mart(spark, data_dir, as_of)
     return metrics.video_performance(mart, ("ads_provider",), dates.last_month(t))
 
 
 def video_by_play_mode(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """This month's video plays, ads and unique viewers split by manual or automatic play."""
     mart, t = _video_mart(spark, data_dir, as_of)
     return metrics.video_performance(mart, ("user_play",), dates.this_month(t))
 
 
 def video_by_completion(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Video plays, ads and unique viewers by whether the play was watched to the end."""
     mart, t = _video_mart(spark, data_dir, as_of)
     return metrics.video_performance(mart, ("is_complete",), dates.last_n_days(t, 30))
 
 
 def top_videos(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """The most-played video items over the last seven complete days, with ads and unique viewers."""
     mart, t = _video_mart(spark, data_dir, as_of)
     return metrics.top_videos(mart, dates.last_n_days(t, 7), k)
 
@@ -609,9 +659,11 @@ def stream_content_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_video_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running video play and ad counts per date and item, kept while event files arrive."""
     return _stream(spark, data_dir, "video_plays", live.play_counts, live.PLAY_COUNTS, ["event_date", "item_id"])
 
 
 def stream_unique_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running views and distinct-user estimates per date and platform, with sketches as stream state."""
     return _stream(spark, data_dir, "daily_users", live.daily_users, live.DAILY_USERS, ["event_date", "platform"])
 
