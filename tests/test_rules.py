@@ -175,3 +175,10 @@ def test_v1_main_app_front_keeps_section(spark):
     fact = content_fact(events_df(spark, rows), T, T, version=V1)
     got = sorted((r["page_type"], r["item_id"], r["vertical_name"]) for r in fact.collect())
     assert got == [("item", "5", None), ("section_page", None, "news")]
+
+
+def test_query_string_variants_collapse_to_one_row(spark):
+    rows = [event(ts=i, user=f"u{i}", params={"item_id": 10, "page_location": f"https://news.example.com/item/10?utm={i}"})
+            for i in range(5)]
+    fact = content_fact(events_df(spark, rows), T, T)
+    assert [(r["item_id"], r["total_views"]) for r in fact.collect()] == [("10", 5)]
