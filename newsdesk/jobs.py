@@ -522,6 +522,12 @@ def editor_goal_gap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
                             "editor_daily_goal", dates.yesterday(t))
 
 
+def editor_output_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Articles each editor created last month per section, flagged when outside the roster section."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.editor_output_by_section(mart, t, dates.last_month(t))
+
+
 def top_articles_yesterday(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The most-viewed articles of yesterday across all platforms, with unique users."""
     mart, t = _content_mart(spark, data_dir, as_of)

@@ -300,3 +300,18 @@ def plays_per_views(both: DataFrame) -> DataFrame:
     rate = F.round(F.coalesce(F.col("total_video_plays"), F.lit(0)) * F.lit(100.0) / F.col("total_views"), 2)
     return (both.withColumn("plays_per_100_views", rate)
             .orderBy(F.col("plays_per_100_views").desc(), "item_id", "event_date"))
+
+
+def editor_output_by_section(mart: DataFrame, as_of, publication: Period) -> DataFrame:
+    """Articles each editor created per section, by publication date, next to the roster section.
+
+    ``outside_main_section`` is true where the article's section differs from
+    the editor's roster section (sections compare exactly); unknown when
+    either is NULL.
+    """
+    rows = published(mart, as_of, publication).where(F.col("editor_full_name").isNotNull())
+    out = (rows.groupBy("editor_full_name", "editor_main_section", "vertical_name")
+           .agg(F.count_distinct("item_id").alias("articles_published"))
+           .withColumn("outside_main_section", F.col("vertical_name") != F.col("editor_main_section")))
+    return out.orderBy("editor_full_name", F.col("articles_published").desc(),
+                       F.col("vertical_name").asc_nulls_first())

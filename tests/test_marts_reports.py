@@ -163,3 +163,13 @@ def test_plays_per_hundred_views(spark):
                                  "item_id string, event_date date, total_views bigint, total_video_plays bigint")
     got = {r["item_id"]: r["plays_per_100_views"] for r in metrics.plays_per_views(both).collect()}
     assert got == {"1": 30.0, "2": 0.0}
+
+
+def test_editor_output_by_section(spark):
+    rows = [dict(BASE, item_id=str(i), vertical_name=v, editor_full_name="E", editor_main_section="news",
+                 item_publication_date=day("2026-11-10"), event_date=day("2026-11-11"), total_views=1, users=["u"])
+            for i, v in ((1, "news"), (2, "news"), (3, "sport"))]
+    mart = fact_df(spark, schemas.CONTENT_MART, rows)
+    out = metrics.editor_output_by_section(mart, "2026-12-31", dates.last_month("2026-12-31")).collect()
+    assert [(r["vertical_name"], r["articles_published"], r["outside_main_section"]) for r in out] == [
+        ("news", 2, False), ("sport", 1, True)]
