@@ -528,6 +528,12 @@ def editor_output_by_section(spark: SparkSession, data_dir: str, as_of=None) ->
     return metrics.editor_output_by_section(mart, t, dates.last_month(t))
 
 
+def author_output_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Articles each byline published last month per section, flagged when outside the author's roster section."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.output_by_section(mart, t, dates.last_month(t), "item_author_provider", "author_main_section")
+
+
 def top_articles_yesterday(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The most-viewed articles of yesterday across all platforms, with unique users."""
     mart, t = _content_mart(spark, data_dir, as_of)

@@ -302,16 +302,20 @@ def plays_per_views(both: DataFrame) -> DataFrame:
             .orderBy(F.col("plays_per_100_views").desc(), "item_id", "event_date"))
 
 
-def editor_output_by_section(mart: DataFrame, as_of, publication: Period) -> DataFrame:
-    """Articles each editor created per section, by publication date, next to the roster section.
+def output_by_section(mart: DataFrame, as_of, publication: Period, person: str = "editor_full_name",
+                      main_section: str = "editor_main_section") -> DataFrame:
+    """Articles each person published per section, by publication date, next to their roster section.
 
     ``outside_main_section`` is true where the article's section differs from
-    the editor's roster section (sections compare exactly); unknown when
-    either is NULL.
+    the person's roster section (sections compare exactly); unknown when
+    either is NULL. Rows without a person are left out.
     """
-    rows = published(mart, as_of, publication).where(F.col("editor_full_name").isNotNull())
-    out = (rows.groupBy("editor_full_name", "editor_main_section", "vertical_name")
+    rows = published(mart, as_of, publication).where(F.col(person).isNotNull())
+    out = (rows.groupBy(person, main_section, "vertical_name")
            .agg(F.count_distinct("item_id").alias("articles_published"))
-           .withColumn("outside_main_section", F.col("vertical_name") != F.col("editor_main_section")))
-    return out.orderBy("editor_full_name", F.col("articles_published").desc(),
-                       F.col("vertical_name").asc_nulls_first())
+           .withColumn("outside_main_section", F.col("vertical_name") != F.col(main_section)))
+    return out.orderBy(person, F.col("articles_published").desc(), F.col("vertical_name").asc_nulls_first())
+
+
+def editor_output_by_section(mart: DataFrame, as_of, publication: Period) -> DataFrame:
+    return output_by_section(mart, as_of, publication, "editor_full_name", "editor_main_section")

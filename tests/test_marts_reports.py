@@ -173,3 +173,15 @@ def test_editor_output_by_section(spark):
     out = metrics.editor_output_by_section(mart, "2026-12-31", dates.last_month("2026-12-31")).collect()
     assert [(r["vertical_name"], r["articles_published"], r["outside_main_section"]) for r in out] == [
         ("news", 2, False), ("sport", 1, True)]
+
+
+def test_author_output_by_section(spark):
+    rows = [dict(BASE, item_id=str(i), vertical_name=v, author_main_section=None if i == 3 else "news",
+                 item_author_provider="a", item_publication_date=day("2026-11-10"), event_date=day("2026-11-11"),
+                 total_views=1, users=["u"]) for i, v in ((1, "news"), (2, "sport"), (3, "sport"))]
+    mart = fact_df(spark, schemas.CONTENT_MART, rows)
+    out = metrics.output_by_section(mart, "2026-12-31", dates.last_month("2026-12-31"), "item_author_provider",
+                                    "author_main_section").collect()
+    got = sorted(((r["author_main_section"], r["vertical_name"], r["articles_published"], r["outside_main_section"])
+                  for r in out), key=repr)
+    assert got == sorted([("news", "news", 1, False), ("news", "sport", 1, True), (None, "sport", 1, None)], key=repr)
