@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.groups import attach, staged
+from newsdesk.llm.groups import attach, keep_chosen, staged, text_mark
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MEAN_CHUNK = 4096
@@ -71,12 +71,12 @@ def _recipes(docs: DataFrame, attempt: int, digest: Digest) -> DataFrame:
                 recipes.append(b"".join(digest(chunk, attempt) for chunk in cut(text)))
                 hashes.append(hashlib.sha256(text).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_points"), pa.array(recipes, pa.binary()), pa.array(hashes, pa.string())],
-                ["doc_id", "n_points", "recipe", "text_sha256"])
+                [batch.column("doc_id"), batch.column("mark"), batch.column("n_points"), pa.array(recipes, pa.binary()), pa.array(hashes, pa.string())],
+                ["doc_id", "mark", "n_points", "recipe", "text_sha256"])
 
     points = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_points")
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), points)
-            .mapInArrow(write, "doc_id long, n_points long, recipe binary, text_sha256 string"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_mark().alias("mark"), F.col("text").cast("string").alias("text"), points)
+            .mapInArrow(write, "doc_id long, mark long, n_points long, recipe binary, text_sha256 string"))
 
 
 def _ambiguous(docs: DataFrame, attempt: int, digest: Digest) -> bool:
@@ -92,31 +92,34 @@ def _ambiguous(docs: DataFrame, attempt: int, digest: Digest) -> bool:
     return not clashes.isEmpty()
 
 
+def _grouped(docs: DataFrame, digest: Digest) -> DataFrame:
+    """Every row with its group of equal texts: size, and id and mark of the text that stays."""
+    attempt = 0
+    while _ambiguous(docs, attempt, digest):
+        attempt += 1
+    rows = staged(_recipes(docs, attempt, digest))
+    rank = F.struct(F.col("doc_id").isNotNull(), "n_points", -F.col("doc_id"), "mark")
+    groups = rows.groupBy("recipe").agg(F.max_by(F.struct("doc_id", "mark"), rank).alias("stays"), F.count("*").alias("group_size"))
+    return attach(rows, groups, "recipe", "group_size", "mark")
+
+
 def equal_texts(docs: DataFrame, digest: Digest = blake) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): the group of equal texts it belongs to.
 
     Texts are equal when they match after deleting ASCII white space; null counts
     as empty, and empty texts are equal to each other. Of a group stays the text
-    with the most code points, then the smallest doc_id. Rows that repeat both id
-    and text are all marked as kept, since they are one document. A null doc_id
-    stays only if its whole group has none.
+    with the most code points, then the smallest doc_id. Rows that repeat the id
+    of that text are all marked as kept. A null doc_id stays only if its whole
+    group has none.
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
-    attempt = 0
-    while _ambiguous(docs, attempt, digest):
-        attempt += 1
-    rows = staged(_recipes(docs, attempt, digest))
-    rank = F.struct(F.col("doc_id").isNotNull(), "n_points", -F.col("doc_id"))
-    groups = rows.groupBy("recipe").agg(F.max_by("doc_id", rank).alias("keep_id"), F.count("*").alias("group_size"))
-    return (attach(rows, groups, "recipe", "group_size", "doc_id")
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    keep_id = F.col("stays.doc_id")
+    return _grouped(docs, digest).select(
+        "doc_id", keep_id.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept."""
-    solid = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), "[ \\t-\\r]", "")
-    keepers = (equal_texts(docs).where("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_text")).distinct())
-    keyed = docs.withColumn("_text", F.sha2(solid, 256))
-    return (keyed.join(keepers, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_text") == F.col("_keep_text")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    """``docs`` with exactly one row of each group of equal texts, all columns kept."""
+    chosen = _grouped(docs, blake).where(F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("mark") == F.col("stays.mark")))
+    return keep_chosen(docs, chosen)

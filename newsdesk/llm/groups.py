@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.sources.tables import shared_root
@@ -43,3 +43,20 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str)
     joined = dealt.join(rest, (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_deal")), "left")
     return (joined.withColumn("_group", F.coalesce("_hot", "_rest"))
             .select(*rows.columns, *[F.col("_group")[c].alias(c) for c in groups.columns if c != key]))
+
+
+def keep_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by ``chosen`` (doc_id, mark), with all their columns.
+
+    ``mark`` is ``text_mark`` of the text, so an id that stands for several texts
+    is no problem. Rows that repeat both id and text count as one document.
+    """
+    keys = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("mark").alias("_chosen_mark"))
+    marked = docs.withColumn("_mark", text_mark())
+    return (marked.join(keys, F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_mark") == F.col("_chosen_mark")), "left_semi")
+            .dropDuplicates(["doc_id", "_mark"]).drop("_mark"))
+
+
+def text_mark() -> Column:
+    """A 64-bit hash that tells apart texts under one doc_id."""
+    return F.xxhash64(F.col("text").cast("string"))

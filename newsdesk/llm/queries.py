@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm import chunk_dedup, quality_classifier, quality_rules
+from newsdesk.llm import (chunk_dedup, merge_dropout, packing, quality_classifier, quality_rules, simhash_dedup, token_counts,
+                          token_files)
+from newsdesk.sources.tables import shared_root
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is set aside for measuring and never learnt from (about a third)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
@@ -41,3 +51,34 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     ratio = quality_rules.corpus_ratio(docs, quality_labels(spark, data_dir).where("label = 1"))
     return docs.select("doc_id", quality_rules.judge(F.col("text"), ratio).alias("rules")).select("doc_id", "rules.*")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and group those linked by at most two differing bits."""
+    return simhash_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens; each piece with a checksum of its ids."""
+    pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files in ascending doc_id order, and describe what is read back."""
+    folder = f"{shared_root(spark)}/llm-tokens/{uuid.uuid4().hex}"
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_documents(spark, folder).select(
+        "doc_id", "start", (F.length("ids") / token_files.ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def varied_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with merge-dropout and check that it decodes to its text."""
+    encoded = merge_dropout.encode_documents(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "lossless")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens under a unigram vocabulary."""
+    count = token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    return table(spark, data_dir, "documents").select("doc_id", count.alias("n_tokens"))
