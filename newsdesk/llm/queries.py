@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm import (chunk_dedup, merge_dropout, packing, quality_classifier, quality_rules, simhash_dedup, token_counts,
-                          token_files)
+from newsdesk.llm import (chunk_dedup, html_extraction, merge_dropout, packing, quality_classifier, quality_rules,
+                          simhash_dedup, token_counts, token_files)
 from newsdesk.sources.tables import shared_root
 
 
@@ -82,3 +82,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens under a unigram vocabulary."""
     count = token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return table(spark, data_dir, "documents").select("doc_id", count.alias("n_tokens"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_extraction.extract_main_text(table(spark, data_dir, "pages"))
