@@ -43,8 +43,6 @@ class SiteConfig:
     retention_months_v1: int = 3
     # HyperLogLog precision: 2**15 registers, about 0.6% standard error.
     sketch_lg_k: int = 15
-    # Rosters larger than this many rows are joined without a broadcast.
-    roster_broadcast_rows: int = 200_000
 
     @property
     def home_urls(self) -> tuple[str, str]:

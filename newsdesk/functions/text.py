@@ -32,7 +32,8 @@ def publication_date(col: Column | str) -> Column:
 def integer_goal(col: Column | str) -> Column:
     """A goal typed by hand, read as an integer only when it is one.
 
-    ``' 3 '`` gives 3; ``'2.5'``, ``'n/a'``, ``''`` and NULL give NULL.
+    ``' 3 '`` gives 3; ``'2.5'``, ``'n/a'``, ``''``, NULL and integers beyond
+    64 bits give NULL.
     """
     c = strip(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike(r"^[+-]?\d{1,18}$"), c.cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast("bigint"))

@@ -131,6 +131,11 @@ def _fact(spark, data_dir, kind: str, as_of=None) -> DataFrame:
     return history(spark, data_dir, t).fact_through(kind, t, start=_span(spark, data_dir)[0])
 
 
+def _section_views(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
+    t = run_date(spark, data_dir, as_of)
+    return marts.section_views(_fact(spark, data_dir, "v2", t)), t
+
+
 # -- extraction and classification (one refresh window, per event) -------------
 
 def web_page_views_extract(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -404,6 +409,18 @@ def audience_monthly_series(spark: SparkSession, data_dir: str, as_of=None) -> D
     return metrics.monthly_audience(mart, t, ("platform",))
 
 
+def both_apps_audience(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last month's audience of both apps together per page type; a person who uses both counts once."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.audience(mart, ("page_type",), dates.last_month(t), platforms="apps")
+
+
+def news_audience_by_subsection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Last week's audience of the news section per sub-section and page type, without the featured byline's section."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return metrics.audience(mart, ("CategoryName", "page_type"), dates.last_week(t), sections=["news"])
+
+
 def sponsored_content_audience(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Last month's views, users and sessions per sponsored item and campaign tag."""
     mart, t = _content_mart(spark, data_dir, as_of)
@@ -446,19 +463,19 @@ def audience_explicit_range(spark: SparkSession, data_dir: str, as_of=None, firs
 
 def section_daily_series(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily views, unique users and sessions per section over the last complete days."""
-    mart, t = _content_mart(spark, data_dir, as_of)
+    mart, t = _section_views(spark, data_dir, as_of)
     return metrics.audience(mart, ("event_date", "vertical_name"), dates.last_n_days(t, days), order_by="keys")
 
 
 def platform_share_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Last week's article views per section and platform with each platform's share of the section."""
-    mart, t = _content_mart(spark, data_dir, as_of)
+    mart, t = _section_views(spark, data_dir, as_of)
     return metrics.platform_share(mart, dates.last_week(t))
 
 
 def new_articles_first_day_views(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
     """Views and unique users of each article published in the last complete days, on its first day."""
-    mart, t = _content_mart(spark, data_dir, as_of)
+    mart, t = _section_views(spark, data_dir, as_of)
     return metrics.first_day_views(mart, dates.last_n_days(t, days))
 
 
@@ -618,7 +635,7 @@ def content_video_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def video_plays_per_article_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per item and day of the last complete week: views, plays, and plays per hundred views."""
-    content, t = _content_mart(spark, data_dir, as_of)
+    content, t = _section_views(spark, data_dir, as_of)
     video, _ = _video_mart(spark, data_dir, t)
     return metrics.plays_per_views(metrics.content_with_video(content, video, dates.last_n_days(t, 7)))
 
@@ -659,7 +676,7 @@ def top_videos(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> D
 
 def _stream(spark, data_dir, name, counts_fn, schema, keys, max_files_per_trigger=None) -> DataFrame:
     wh = warehouse(spark, data_dir, "streams")
-    events = live.read_event_stream(spark, data_dir, "raw_events*.parquet", max_files_per_trigger)
+    events = live.read_event_stream(spark, f"{data_dir.rstrip('/')}/raw_events*.parquet", max_files_per_trigger)
     return live.run_to_table(counts_fn(events), wh.store, name, schema, keys,
                              checkpoint=f"{wh.store.root}/_checkpoints/{name}")
 

@@ -5,8 +5,8 @@ space; case matters and a NULL key matches nothing. Repeated roster keys are
 kept on purpose: each matching roster row pairs with the fact row, so views
 count again while sketches (unioned, not added) stay the same.
 
-Rosters are hand-uploaded and small, but their size is checked before they
-are broadcast; a roster above the limit is joined with a shuffle instead.
+The joins carry no hint: Spark broadcasts a roster when its measured size
+allows and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -21,31 +21,24 @@ STAFF_COLUMNS = ("author_main_section", "author_daily_goal", "editor_full_name",
                  "editor_main_section", "editor_daily_goal")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def author_attributes(authors: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    side = authors.select(strip("username").alias("_author_key"),
+def author_attributes(authors: DataFrame) -> DataFrame:
+    return authors.select(strip("username").alias("_author_key"),
                           F.col("Main_Section").alias("author_main_section"),
                           F.col("goal").alias("author_daily_goal"))
-    return bounded_broadcast(side, cfg.roster_broadcast_rows)
 
 
-def editor_attributes(editors: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    side = editors.select(strip("username").alias("_editor_key"),
+def editor_attributes(editors: DataFrame) -> DataFrame:
+    return editors.select(strip("username").alias("_editor_key"),
                           F.col("full_name").alias("editor_full_name"),
                           F.col("Main_Section").alias("editor_main_section"),
                           F.col("Destination").alias("editor_daily_goal"))
-    return bounded_broadcast(side, cfg.roster_broadcast_rows)
 
 
 def attach_staff(df: DataFrame, authors: DataFrame, editors: DataFrame, cfg: SiteConfig = DEFAULT,
                  author_col: str = "item_author_provider", editor_col: str = "created_by_username") -> DataFrame:
     """Left-join author and editor attributes by trimmed byline and creator handle."""
-    a = author_attributes(authors, cfg)
-    e = editor_attributes(editors, cfg)
+    a = author_attributes(authors)
+    e = editor_attributes(editors)
     return (df
             .join(a, strip(author_col) == F.col("_author_key"), "left")
             .join(e, strip(editor_col) == F.col("_editor_key"), "left")
@@ -58,10 +51,9 @@ def editor_multiplicity(editors: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFr
     A left join that selects nothing from the roster only multiplies rows;
     scaling views by this count gives the same result without the rows.
     """
-    counts = (editors.where(F.col("username").isNotNull())
+    return (editors.where(F.col("username").isNotNull())
               .groupBy(strip("username").alias("_editor_key"))
               .agg(F.count(F.lit(1)).alias("_editor_rows")))
-    return bounded_broadcast(counts, cfg.roster_broadcast_rows)
 
 
 def split_authors(df: DataFrame, byline: str = "item_author_provider", keep_empty: bool = True) -> DataFrame:

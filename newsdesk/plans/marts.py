@@ -51,6 +51,11 @@ def content_mart(fact: DataFrame, authors: DataFrame, editors: DataFrame, cfg: S
     return relabel_sections(grouped, cfg).select(*schemas.CONTENT_MART.fieldNames())
 
 
+def section_views(fact: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Fact rows with the mart's sections but without rosters, so every view counts once."""
+    return relabel_sections(keep_sections(fact, cfg), cfg)
+
+
 def video_mart(fact: DataFrame, weighted: bool = False) -> DataFrame:
     """Video mart rows from video fact rows (any subset of dates)."""
     ads = F.col("TotalAds") * F.col("total_video_plays") if weighted else F.col("TotalAds")

@@ -11,6 +11,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',  # an inner quote is written doubled
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -76,7 +76,7 @@ class TableStore:
         self.database = "newsdesk_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         self._schemas: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
-        self._last_runs: dict | None = None
+        self._finished: dict[str, set[dt.date]] | None = None
 
     # -- catalog -----------------------------------------------------------
     def name(self, table: str) -> str:
@@ -195,22 +195,30 @@ class TableStore:
     def _ensure_log(self) -> None:
         self.ensure(RUN_LOG, RUN_LOG_SCHEMA, partition_by=())
 
-    def _log(self) -> dict:
-        """Latest recorded run date per job, read once and kept in step with ``record_run``."""
-        if self._last_runs is None:
+    def _log(self) -> dict[str, set[dt.date]]:
+        """Finished run dates per job, read once and kept in step with ``record_runs``."""
+        if self._finished is None:
             self._ensure_log()
-            rows = self.read(RUN_LOG).groupBy("job").agg(F.max("as_of")).collect()
-            self._last_runs = {job: day for job, day in rows}
-        return self._last_runs
+            rows = self.read(RUN_LOG).groupBy("job").agg(F.collect_set("as_of")).collect()
+            self._finished = {job: set(days) for job, days in rows}
+        return self._finished
 
-    def record_run(self, job: str, as_of: dt.date) -> None:
+    def record_runs(self, job: str, first: dt.date, last: dt.date) -> None:
+        """Record the run dates ``first..last`` as finished."""
         self._ensure_log()
-        row = self.spark.createDataFrame([(job, as_of)], "job STRING, as_of DATE") \
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        rows = self.spark.createDataFrame([(job, day) for day in days], "job STRING, as_of DATE") \
             .withColumn("finished_at", F.current_timestamp())
-        self.append(RUN_LOG, row)
-        log = self._log()
-        log[job] = max(as_of, log[job]) if log.get(job) else as_of
+        self.append(RUN_LOG, rows.coalesce(1))
+        self._log().setdefault(job, set()).update(days)
+
+    def record_run(self, job: str, as_of: dt.date) -> None:
+        self.record_runs(job, as_of, as_of)
+
+    def finished_runs(self, job: str) -> set[dt.date]:
+        """All run dates recorded as finished for ``job``."""
+        return self._log().get(job, set())
 
     def last_run(self, job: str) -> dt.date | None:
         """The latest run date recorded as finished for ``job``."""
-        return self._log().get(job)
+        return max(self.finished_runs(job), default=None)

@@ -29,13 +29,16 @@ from newsdesk.sources.raw_events import event_day
 from newsdesk.sources.tables import TableStore
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_event_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw event files arriving in ``folder`` as a stream (explicit schema, no inference)."""
-    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("pathGlobFilter", file_glob)
+    """Raw event files arriving at ``path`` as a stream (explicit schema, no inference).
+
+    ``path`` is a folder, or a pattern that matches files, folders of part files, or both.
+    """
+    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).withColumn("event_day", event_day())
+    return reader.parquet(path).withColumn("event_day", event_day())
 
 
 def view_counts(events: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:

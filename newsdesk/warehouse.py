@@ -56,6 +56,7 @@ class Warehouse:
         self.cfg = cfg
         self.batch_days = batch_days
         self._landed: TableStore | None = None
+        self._first_day: dt.date | None = None
 
     # -- inputs ------------------------------------------------------------
     def events(self) -> DataFrame:
@@ -127,7 +128,7 @@ class Warehouse:
         self.store.replace_dates(table, rows.where(F.col("event_date") >= F.lit(cutoff)), first, last_run,
                                  dates_with_rows=[d for d in filled if d >= cutoff])
         self.store.expire_before(table, cutoff)
-        self.store.record_run(table, last_run)
+        self.store.record_runs(table, first_run, last_run)
 
     def run(self, kind: str, as_of) -> DataFrame:
         """One daily run (``kind`` is ``v2``, ``v1`` or ``video``); returns the stored table."""
@@ -136,7 +137,9 @@ class Warehouse:
         return self.store.read(self._fact_table(kind)[0])
 
     def backfill(self, kind: str, start, end, batch_days: int | None = None) -> DataFrame:
-        """Daily runs for every run date ``start..end`` in order, resuming after the last recorded run.
+        """Daily runs for every run date ``start..end`` in order, from the first unfinished one on.
+
+        Runs after an unfinished one are repeated, since each rewrites dates of those before it.
 
         A run before ``end`` keeps only the date ``lookback`` days before it
         (later runs rewrite the rest of its window). Runs whose kept date lies
@@ -145,11 +148,13 @@ class Warehouse:
         """
         start, end = as_date(start), as_date(end)
         table, months = self._fact_table(kind)
-        done = self.store.last_run(table)
-        nxt = start if done is None or done < start else done + dt.timedelta(days=1)
+        done = self.store.finished_runs(table)
+        nxt = start
+        while nxt <= end and nxt in done:
+            nxt += dt.timedelta(days=1)
         first_useful = retention_cutoff(end, months) + dt.timedelta(days=self.cfg.lookback_days)
         if nxt < first_useful <= end:
-            self.store.record_run(table, first_useful - dt.timedelta(days=1))
+            self.store.record_runs(table, nxt, first_useful - dt.timedelta(days=1))
             nxt = first_useful
         step = batch_days or self.batch_days
         while nxt <= end:
@@ -165,9 +170,9 @@ class Warehouse:
         """The fact as left by running every day from the export's first date through ``as_of``."""
         a = as_date(as_of)
         table, _ = self._fact_table(kind)
-        if self.store.last_run(table) != a:
-            first = as_date(start) if start is not None else self.event_span()[0]
-            self.backfill(kind, first, a)
+        if start is None:
+            self._first_day = self._first_day or self.event_span()[0]
+        self.backfill(kind, start or self._first_day, a)
         return self.store.read(table)
 
     # -- marts ---------------------------------------------------------------

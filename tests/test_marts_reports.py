@@ -185,3 +185,48 @@ def test_author_output_by_section(spark):
     got = sorted(((r["author_main_section"], r["vertical_name"], r["articles_published"], r["outside_main_section"])
                   for r in out), key=repr)
     assert got == sorted([("news", "news", 1, False), ("news", "sport", 1, True), (None, "sport", 1, None)], key=repr)
+
+
+def test_section_views_count_each_view_once(spark):
+    rows = [dict(BASE, total_views=10, users=["u1"]), dict(BASE, item_author_provider="featured", total_views=2, users=["u2"])]
+    views = marts.section_views(fact_df(spark, schemas.CONTENT_DAILY, rows))
+    assert views.agg(F.sum("total_views")).first()[0] == 12
+    assert views.where("vertical_name = 'news'").agg(F.sum("total_views")).first()[0] == 10
+
+
+def test_question_about_both_apps_and_one_section(spark):
+    rows = [dict(BASE, platform=p, vertical_name=v, total_views=n, users=[u]) for p, v, n, u in
+            (("Main_App", "news", 1, "a"), ("Sport_App", "news", 2, "a"), ("Web", "news", 4, "b"), ("Web", "News", 8, "c"), ("Web", None, 16, "d"))]
+    mart = fact_df(spark, schemas.CONTENT_DAILY, rows)
+    apps = metrics.audience(mart, ("page_type",), platforms="apps").collect()
+    assert [(r["total_views"], r["unique_users"]) for r in apps] == [(3, 1)]
+    news = metrics.audience(mart, ("page_type",), sections=["news"]).collect()
+    assert [(r["total_views"], r["unique_users"]) for r in news] == [(7, 2)]
+
+
+def test_staff_mapping_lists_each_seen_pair_once(spark):
+    rows = [dict(BASE, item_author_provider=a, created_by_username=e, total_views=1, users=["u"]) for a, e in
+            ((" a", "ed"), (" a", "ed"), (None, "ed"), ("z", None), (None, None))]
+    authors = roster(spark, [("a", "news", "2")], schemas.AUTHORS)
+    editors = roster(spark, [("ed ", "Ed Itor", "sport", "3")], schemas.EDITORS)
+    got = {tuple(r) for r in marts.staff_mapping(fact_df(spark, schemas.CONTENT_DAILY, rows), authors, editors).collect()}
+    assert got == {(" a", "ed", "news", "2", "Ed Itor", "sport", "3"), (None, "ed", None, None, "Ed Itor", "sport", "3"),
+                   ("z", None, None, None, None, None, None)}
+
+
+def test_video_performance_ranks_by_plays(spark):
+    rows = [dict(event_date=day("2026-12-30"), item_id=i, VideoProviderID=p, TotalAds=a, total_video_plays=n, users=[u]) for i, p, a, n, u in
+            (("1", "x", 1, 2, "u"), ("2", "x", 2, 1, "u"), ("1", "y", 0, 5, "v"), ("1", None, 0, 1, "w"))]
+    answer = metrics.video_performance(marts.video_mart(fact_df(spark, schemas.VIDEO_DAILY, rows)), ("video_provider_id",)).collect()
+    assert [r["video_provider_id"] for r in answer] == ["y", "x", None]
+    assert {r["video_provider_id"]: r["total_video_plays"] for r in answer} == {"y": 5, "x": 3, None: 1}
+
+
+def test_goals_and_exports_keep_their_text(spark, scratch_dir):
+    from newsdesk.functions.text import integer_goal
+    from newsdesk.sources import export
+    df = spark.createDataFrame([(" 3 ",), ("9223372036854775807",), ("9223372036854775808",), ("2.5",), ("n/a",), (None,)], "goal string")
+    assert [r[0] for r in df.select(integer_goal("goal")).collect()] == [3, 2**63 - 1, None, None, None, None]
+    answer = df.withColumn("views", F.lit(1))
+    export.export_csv(answer, f"{scratch_dir}/padded")
+    assert {r[0] for r in export.read_csv_export(spark, f"{scratch_dir}/padded", answer.schema).collect()} == {r[0] for r in df.collect()}

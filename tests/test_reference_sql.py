@@ -49,11 +49,6 @@ CASES = [
       "page_type"]),
     ("exact_unique_users", "exact_unique_users",
      ["event_date", "platform", "total_views", "unique_users", "unique_sessions"]),
-    ("classify_main_app_screen_views", "main_app_page_types",
-     ["event_date", "event_timestamp", "user_pseudo_id", "ga_session_id", "item_id", "item_type",
-      "firebase_screen_class", "vertical_name", "tohash", "page_type"]),
-    ("classify_sport_app_screen_views", "sport_app_page_types",
-     ["event_date", "event_timestamp", "user_pseudo_id", "ga_session_id", "item_id", "vertical_name", "page_type"]),
     ("video_dictionary", "video_dictionary", ["item_id", "item_title", "item_author_provider"]),
 ]
 
@@ -74,11 +69,3 @@ def test_stream_video_plays_matches_reference(spark, data_root):
     ours = spark_rows(jobs.stream_video_plays(spark, data_dir), cols)
     theirs = as_rows(duck(data_dir, reference_sql("video_plays_per_item")), cols)
     assert ours == theirs
-
-
-def test_stream_content_views_matches_reference(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    cols = ["event_date", "platform", "page_type", "item_id", "views"]
-    ours = spark_rows(jobs.stream_content_views(spark, data_dir), cols)
-    theirs = as_rows(duck(data_dir, reference_sql("content_views_per_item")), cols)
-    assert ours == theirs

@@ -134,3 +134,32 @@ def test_stream_daily_users_uses_sketch_state(spark, scratch_dir, sf001):
     assert joined.count() == exact.count() == out.count()
     assert joined.where((F.col("views") != F.col("v"))
                         | ~sketches.within_bound(F.col("unique_users"), F.col("u"))).count() == 0
+
+
+def test_backfill_covers_runs_made_out_of_order(spark, scratch_dir, sf001):
+    events = os.path.join(sf001, "raw_events.parquet")
+
+    def warehouse(name):
+        return Warehouse(spark, TableStore(spark, os.path.join(scratch_dir, name)), events)
+
+    straight, single, late = warehouse("straight_runs"), warehouse("single_first"), warehouse("late_start")
+    straight.backfill("video", "2026-12-10", "2026-12-31")
+    single.run("video", "2026-12-31")
+    single.backfill("video", "2026-12-10", "2026-12-31")
+    late.backfill("video", "2026-12-25", "2026-12-31")
+    late.backfill("video", "2026-12-10", "2026-12-31")
+
+    def rows(wh):
+        return sorted(map(tuple, wh.fact("video").groupBy("event_date").agg(F.sum("total_video_plays"), F.count("*")).collect()))
+
+    assert rows(single) == rows(late) == rows(straight) and len(rows(straight)) > 10
+
+
+def test_streams_read_an_export_of_part_files(spark, scratch_dir, sf001):
+    from newsdesk import jobs
+    raw = spark.read.parquet(os.path.join(sf001, "raw_events.parquet"))
+    raw.repartition(3).write.parquet(os.path.join(scratch_dir, "export", "raw_events.parquet"))
+    for name in ("authors", "editors"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(scratch_dir, "export", f"{name}.parquet"))
+    parts, whole = (jobs.stream_video_plays(spark, folder) for folder in (os.path.join(scratch_dir, "export"), sf001))
+    assert parts.count() == whole.count() > 0 and parts.exceptAll(whole).isEmpty()
