@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from odd_texts import ODD_TEXTS
+
 
 @pytest.fixture(scope="session")
 def tokenizers_dir():
@@ -14,11 +16,6 @@ def texts(spark, data_root):
     return [row.text for name in ("sf0.001", "odd") for row in spark.read.parquet(f"{data_root}/{name}/documents.parquet").select("text").collect()]
 
 
-#: Made up for the tests: empty, blank, very long, repeated and unusual texts.
-ODD_TEXTS = [None, "", " ", "\n\t ", "a", "a b", "A  b\n", "word " * 9_000, "x" * 70_000, "naïve café au lait", "tab\there\x1cand\x85there",
-             "▁ literal ▁▁ marks", "<|endoftext|> is text", "漢字かな交じり文", "🙂🙂 emoji\r\nline", "é", "one two three", "one two three"]
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Documents with null and repeated ids, odd texts, and columns named like the operators' own."""

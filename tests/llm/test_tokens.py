@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from conftest import ODD_TEXTS
 from newsdesk.llm import merge_dropout, packing, token_counts, token_files
 from newsdesk.llm.wavelet import WaveletMatrix
 from newsdesk.llm.word_cache import Encoder, WordCache
+from odd_texts import ODD_TEXTS
 
 
 def direct_ids(path, text):
