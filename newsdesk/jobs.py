@@ -8,10 +8,11 @@ is the latest event date in the export, so "yesterday" is the last complete
 day.
 
 Stored tables (facts, marts, landed events, stream results) live in a
-``Warehouse`` under the session's ``spark.checkpoint.dir``, in a folder named
-after the inputs (their paths, sizes and modification times). Jobs in one
-session share it: the facts are backfilled once and each mart is rebuilt once
-per run date, and every later question reads the stored mart.
+``Warehouse`` under ``spark.newsdesk.tables`` (else ``spark.checkpoint.dir``),
+in a folder named after the inputs' paths and the rules in force. All jobs and
+sessions share it. When the export grows, only its new and changed days are
+landed and only the runs from the first of them on are made; every other
+question reads the stored marts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.config import DEFAULT, PLATFORM_WEB, V2
+from newsdesk.config import DEFAULT, PLATFORM_WEB, RULES_VERSION, V1, V2
 from newsdesk.functions import dates, sketches
 from newsdesk.functions.dates import as_date
 from newsdesk.operators import classify
@@ -32,14 +33,14 @@ from newsdesk.operators.extract import app_screen_views, web_page_views
 from newsdesk.plans import accuracy, marts, metrics, reports
 from newsdesk.plans.content import classified_views, content_fact
 from newsdesk.plans.video import windowed_plays
-from newsdesk.sources import export, landing
+from newsdesk.sources import export
 from newsdesk.sources.raw_events import window_events
-from newsdesk.sources.tables import TableStore, shared_root
+from newsdesk.sources.tables import TableStore, files_state, is_folder, qualified, shared_root
 from newsdesk.streaming import live
-from newsdesk.warehouse import Warehouse
+from newsdesk.warehouse import CONTENT_MART, VIDEO_MART, Warehouse
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
-_SPANS: dict[str, tuple[dt.date, dt.date]] = {}
+_LAST_DAYS: dict[str, dt.date] = {}
 
 
 def input_paths(data_dir: str) -> tuple[str, str, str]:
@@ -48,87 +49,55 @@ def input_paths(data_dir: str) -> tuple[str, str, str]:
     return f"{base}/raw_events.parquet", f"{base}/authors.parquet", f"{base}/editors.parquet"
 
 
-def _signature(spark: SparkSession, paths) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        qualified = fs.makeQualified(path)
-        status = fs.getFileStatus(qualified)
-        size = fs.getContentSummary(qualified).getLength()
-        parts.append(f"{qualified.toString()}|{size}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
 def warehouse(spark: SparkSession, data_dir: str, purpose: str = "main") -> Warehouse:
     """The warehouse of ``data_dir``'s inputs; ``purpose`` keeps independent states apart."""
     paths = input_paths(data_dir)
-    root = f"{shared_root(spark)}/newsdesk/{_signature(spark, paths)}/{purpose}"
-    key = (id(spark), root)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, TableStore(spark, root), *paths)
-    return _WAREHOUSES[key]
+    made_from = [qualified(spark, path) for path in paths] + [RULES_VERSION, DEFAULT, V1, V2]
+    key = hashlib.sha1(repr(made_from).encode()).hexdigest()[:16]
+    root = f"{shared_root(spark)}/newsdesk/{key}/{purpose}"
+    if (id(spark), root) not in _WAREHOUSES:
+        _WAREHOUSES[id(spark), root] = Warehouse(spark, TableStore(spark, root), *paths)
+    return _WAREHOUSES[id(spark), root]
 
 
 def run_date(spark: SparkSession, data_dir: str, as_of=None) -> dt.date:
     """``as_of`` as a date, or the latest event date of the export."""
     if as_of is not None:
         return as_date(as_of)
-    return _span(spark, data_dir)[1]
+    state = files_state(spark, input_paths(data_dir)[0])
+    if state not in _LAST_DAYS:
+        _LAST_DAYS[state] = warehouse(spark, data_dir).event_span()[1]
+    return _LAST_DAYS[state]
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse holding the landed copy of ``data_dir``'s export (landed on first use)."""
-    wh = warehouse(spark, data_dir, "inputs")
+    """The shared warehouse with its landed copy of ``data_dir``'s export brought up to date."""
+    wh = warehouse(spark, data_dir)
     wh.land()
     return wh
 
 
-def _span(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
-    wh = inputs(spark, data_dir)
-    if wh.store.root not in _SPANS:
-        _SPANS[wh.store.root] = wh.landed_span()
-    return _SPANS[wh.store.root]
-
-
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of ``data_dir``: its landed copy, so window reads prune to their dates."""
-    return inputs(spark, data_dir).events()
+    """The events for a job over one window: nothing is landed for it, but an up-to-date landed copy is used."""
+    return warehouse(spark, data_dir).events()
 
 
 def _window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return dates.refresh_window(as_of, DEFAULT.lookback_days)
 
 
-def history(spark: SparkSession, data_dir: str, as_of: dt.date) -> Warehouse:
-    """The warehouse holding facts and marts as of the run date ``as_of``.
-
-    Its backfills read a landed, date-partitioned copy of the export.
-    """
-    wh = warehouse(spark, data_dir, f"as-of-{as_of.isoformat()}")
-    wh.use_landed(inputs(spark, data_dir))
-    return wh
-
-
 def _content_mart(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
     t = run_date(spark, data_dir, as_of)
-    wh = history(spark, data_dir, t)
-    wh.fact_through("v2", t, start=_span(spark, data_dir)[0])
-    return wh.content_mart_at(t), t
+    return inputs(spark, data_dir).content_mart_at(t), t
 
 
 def _video_mart(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
     t = run_date(spark, data_dir, as_of)
-    wh = history(spark, data_dir, t)
-    wh.fact_through("video", t, start=_span(spark, data_dir)[0])
-    return wh.video_mart_at(t), t
+    return inputs(spark, data_dir).video_mart_at(t), t
 
 
 def _fact(spark, data_dir, kind: str, as_of=None) -> DataFrame:
-    t = run_date(spark, data_dir, as_of)
-    return history(spark, data_dir, t).fact_through(kind, t, start=_span(spark, data_dir)[0])
+    return inputs(spark, data_dir).fact_at(kind, run_date(spark, data_dir, as_of))
 
 
 def _section_views(spark, data_dir, as_of=None) -> tuple[DataFrame, dt.date]:
@@ -160,7 +129,9 @@ def video_dictionary(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def classify_web_page_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each counted web page view of the window with its page type."""
     views = web_page_views_extract(spark, data_dir, as_of)
-    tags = build_item_dictionary(views).select(F.col("item_id").alias("_item"), F.col("tohash").alias("_tag"))
+    # Only a campaign tag changes a page type, so the few tagged items are all that is joined.
+    tags = (build_item_dictionary(views).where("tohash != ''")
+            .select(F.col("item_id").alias("_item"), F.col("tohash").alias("_tag")))
     return (views.join(tags, views["item_id"] == tags["_item"], "left")
             .select("event_date", "event_timestamp", "user_pseudo_id", "hostname", "item_id", "vertical_name",
                     "page_location", classify.web_page_type("_tag").alias("page_type")))
@@ -299,38 +270,50 @@ def video_mart_weighted_ads(spark: SparkSession, data_dir: str, as_of=None) -> D
     return marts.video_mart(_fact(spark, data_dir, "video", as_of), weighted=True)
 
 
-def _chain(spark, data_dir, as_of) -> tuple[Warehouse, dt.date]:
-    t = run_date(spark, data_dir, as_of)
-    wh = warehouse(spark, data_dir, f"morning-{t.isoformat()}")
-    wh.use_landed(inputs(spark, data_dir))
-    wh.prepare_chain(t)
-    return wh, t
-
-
 def content_mart_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """From the state of the morning before: daily content run, then the mart's window refresh."""
-    wh, t = _chain(spark, data_dir, as_of)
+    """From the state of the morning before: daily content run, then the mart's window refresh.
+
+    If the stored history is already past the run date, it stays as it is and
+    the mart of that date is returned.
+    """
+    t = run_date(spark, data_dir, as_of)
+    wh = inputs(spark, data_dir)
+    if wh.is_past("v2", t):
+        return wh.content_mart_at(t)
+    wh.prepare(CONTENT_MART, t)
     wh.run("v2", t)
     return wh.refresh_content_mart(t)
 
 
 def video_mart_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """From the state of the morning before: daily video run, then the video mart's window refresh."""
-    wh, t = _chain(spark, data_dir, as_of)
+    """From the state of the morning before: daily video run, then the video mart's window refresh.
+
+    If the stored history is already past the run date, it stays as it is and
+    the mart of that date is returned.
+    """
+    t = run_date(spark, data_dir, as_of)
+    wh = inputs(spark, data_dir)
+    if wh.is_past("video", t):
+        return wh.video_mart_at(t)
+    wh.prepare(VIDEO_MART, t)
     wh.run("video", t)
     return wh.refresh_video_mart(t)
 
 
 def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The morning sequence for one date; returns rows and totals per table and window date."""
-    wh, t = _chain(spark, data_dir, as_of)
-    wh.refresh_chain(t)
+    t = run_date(spark, data_dir, as_of)
+    wh = inputs(spark, data_dir)
+    if not (wh.is_past("v2", t) or wh.is_past("video", t)):
+        wh.prepare(CONTENT_MART, t)
+        wh.prepare(VIDEO_MART, t)
+        wh.refresh_chain(t)
     return wh.window_summary(t)
 
 
 def staff_mapping_view(spark: SparkSession, data_dir: str, as_of=None, view_name: str = "staff_mapping") -> DataFrame:
     """Publish observed byline/creator pairs with roster attributes as a named view."""
-    wh = warehouse(spark, data_dir, "inputs")
+    wh = warehouse(spark, data_dir)
     mapping = marts.staff_mapping(_fact(spark, data_dir, "v2", as_of), wh.authors(), wh.editors())
     mapping.createOrReplaceTempView(view_name)
     return spark.table(view_name)
@@ -338,7 +321,7 @@ def staff_mapping_view(spark: SparkSession, data_dir: str, as_of=None, view_name
 
 def author_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily and monthly views, users and sessions per item and single co-author, from the first-version fact."""
-    wh = warehouse(spark, data_dir, "inputs")
+    wh = warehouse(spark, data_dir)
     return reports.author_report(_fact(spark, data_dir, "v1", as_of), wh.editors())
 
 
@@ -357,10 +340,9 @@ def author_rolling_average_warm_up(spark: SparkSession, data_dir: str, as_of=Non
 def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export as a table partitioned by property and event day; bad rows are quarantined.
 
-    Landing again replaces the landed dates; nothing is appended twice.
+    Only new and changed days are written; nothing is appended twice.
     """
-    wh = warehouse(spark, data_dir, "landing")
-    return landing.land_raw_events(spark, wh.events_path, wh.store)
+    return inputs(spark, data_dir).events()
 
 
 # -- business questions over the content mart ---------------------------------------
@@ -602,7 +584,7 @@ def editor_daily_report(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def export_result_csv(spark: SparkSession, data_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
     """Export last week's audience by section as CSV and return the rows read back."""
     answer = audience_by_section(spark, data_dir, as_of)
-    wh = warehouse(spark, data_dir, "inputs")
+    wh = warehouse(spark, data_dir)
     path = folder or f"{wh.store.root}/exports/audience_by_section"
     export.export_csv(answer, path)
     schema = answer.schema
@@ -675,7 +657,11 @@ def top_videos(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> D
 # -- streams -----------------------------------------------------------------------
 
 def _stream(spark, data_dir, name, counts_fn, schema, keys, max_files_per_trigger=None) -> DataFrame:
-    wh = warehouse(spark, data_dir, "streams")
+    # A stream remembers files by path: a folder's new files continue it, while a
+    # single file that was replaced holds other events and starts a new one.
+    events_path = input_paths(data_dir)[0]
+    purpose = "streams" if is_folder(spark, events_path) else f"streams-{files_state(spark, events_path)}"
+    wh = warehouse(spark, data_dir, purpose)
     events = live.read_event_stream(spark, f"{data_dir.rstrip('/')}/raw_events*.parquet", max_files_per_trigger)
     return live.run_to_table(counts_fn(events), wh.store, name, schema, keys,
                              checkpoint=f"{wh.store.root}/_checkpoints/{name}")

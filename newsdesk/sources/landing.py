@@ -6,29 +6,35 @@ table with the reason. Everything else lands unchanged (nesting, parameter
 order and text kept), partitioned by ``property`` and ``event_day``, and
 repeated rows are kept since nothing downstream deduplicates events.
 
-Landing overwrites only the partitions present in the input, so landing the
-same export again replaces its dates instead of appending them twice. The
-quarantine is partitioned by a digest of the source path and replaced the
-same way.
+Landing is incremental. A file table holds, per landed file, property and day,
+the number of rows and a sum of row hashes. Only new or changed files are
+hashed, and only partitions whose sums over all files differ from the landed
+ones are written again. A new day costs that day; rewriting the same events
+into other files costs nothing but the hashing. A store holds one export.
 """
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsdesk.functions.dates import shard_suffix
 from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events
 from newsdesk.sources.tables import TableStore
 
 LANDED = "raw_events"
 QUARANTINE = "raw_events_quarantine"
-QUARANTINE_SCHEMA = T.StructType(
-    list(schemas.RAW_EVENTS.fields)
-    + [T.StructField("reason", T.StringType()), T.StructField("source_id", T.StringType())])
+QUARANTINE_SCHEMA = T.StructType(list(schemas.RAW_EVENTS.fields) + [T.StructField("reason", T.StringType())])
+FILES = "landed_files"
+FILE_KEYS = ["path", "modified", "size"]
+FILES_SCHEMA = T.StructType(
+    list(schemas.columns("path STRING, modified TIMESTAMP, size BIGINT, property STRING, event_day DATE, row_count BIGINT"))
+    + [T.StructField("digest", T.DecimalType(38, 0))])
 
 
 def rejection_reason() -> F.Column:
@@ -38,14 +44,60 @@ def rejection_reason() -> F.Column:
             .when(day.isNull(), F.lit("event_date is not a yyyyMMdd calendar date")))
 
 
-def land_raw_events(spark: SparkSession, source_path: str, store: TableStore) -> DataFrame:
-    """Land the export at ``source_path`` into ``store``; returns the landed table."""
-    raw = read_raw_events(spark, source_path).withColumn("reason", rejection_reason())
+def _file_columns() -> list[F.Column]:
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("_metadata.file_size").alias("size")]
+
+
+def _contents(events: DataFrame) -> DataFrame:
+    """Row count and summed row hashes per file, property and day."""
+    row_hash = F.xxhash64(*schemas.RAW_EVENTS.fieldNames()).cast("decimal(20,0)")
+    return (events.select(*_file_columns(), "property", event_day().alias("event_day"), row_hash.alias("digest"))
+            .groupBy(*FILE_KEYS, "property", "event_day")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("digest").cast("decimal(38,0)").alias("digest")))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> list[tuple[str | None, dt.date | None, int]]:
+    """(property, day, rows now) of every partition whose events are not the same in both states."""
+    signed = (after.select("property", "event_day", "row_count", "digest", F.col("row_count").alias("now"))
+              .unionByName(before.select("property", "event_day", (-F.col("row_count")).alias("row_count"),
+                                         (-F.col("digest")).alias("digest"), F.lit(0).cast("long").alias("now"))))
+    sums = signed.groupBy("property", "event_day").agg(
+        F.sum("row_count").alias("rows"), F.sum("digest").alias("digest"), F.sum("now").alias("now"))
+    return [tuple(r) for r in sums.where("rows != 0 OR digest != 0").select("property", "event_day", "now").collect()]
+
+
+def land_raw_events(spark: SparkSession, source_path: str, store: TableStore,
+                    before_write: Callable[[dt.date], None] | None = None) -> DataFrame:
+    """Bring the landed copy of the export at ``source_path`` up to date; returns the landed table.
+
+    ``before_write`` is told the first day that is about to change. The file
+    table is written last, so landing again after a stop repeats what was left.
+    """
     store.ensure(LANDED, schemas.LANDED_EVENTS, partition_by=("property", "event_day"))
-    store.ensure(QUARANTINE, QUARANTINE_SCHEMA, partition_by=("source_id",))
-    good = raw.where(F.col("reason").isNull()).withColumn("event_day", event_day())
-    store.overwrite_partitions(LANDED, good)
-    source_id = hashlib.sha1(source_path.encode()).hexdigest()[:16]
-    bad = raw.where(F.col("reason").isNotNull()).withColumn("source_id", F.lit(source_id))
-    store.overwrite_partitions(QUARANTINE, bad)
-    return store.read(LANDED).select(*schemas.LANDED_EVENTS.fieldNames())
+    store.ensure(QUARANTINE, QUARANTINE_SCHEMA, partition_by=())
+    store.ensure(FILES, FILES_SCHEMA, partition_by=())
+    landed = store.read(LANDED)
+    known = store.read(FILES)
+    found = spark.read.format("binaryFile").load(source_path).select(F.col("path").alias("location"), *_file_columns())
+    new = [r[0] for r in found.join(known, FILE_KEYS, "left_anti").select("location").collect()]
+    if not new and known.join(found, FILE_KEYS, "left_anti").isEmpty():
+        return landed
+    contents = known.join(found, FILE_KEYS, "left_semi")
+    if new:
+        contents = contents.unionByName(_contents(spark.read.schema(schemas.RAW_EVENTS).parquet(*new)))
+    contents = contents.checkpoint()
+    changed = _differences(known, contents)
+    days = sorted({day for prop, day, _ in changed if prop is not None and day is not None})
+    raw = read_raw_events(spark, source_path)
+    if days:
+        if before_write:
+            before_write(days[0])
+        good = raw.where(F.col("property").isNotNull() & F.col("event_date").isin([shard_suffix(d) for d in days]))
+        store.overwrite_partitions(LANDED, good.withColumn("event_day", event_day()))
+        store.clear_partitions(LANDED, [{"property": prop, "event_day": day} for prop, day, rows in changed
+                                        if prop is not None and day is not None and not rows])
+    if any(prop is None or day is None for prop, day, _ in changed):
+        store.overwrite(QUARANTINE, raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()))
+    store.overwrite(FILES, contents)
+    return store.read(LANDED)

@@ -45,8 +45,3 @@ def window_events(events: DataFrame, start: dt.date, end: dt.date,
     return (events.where(cond)
             .withColumn("event_day", event_day())
             .where(F.col("event_day").between(F.lit(start), F.lit(end))))
-
-
-def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
-    """A landed copy of the export, partitioned by ``property`` and ``event_day``."""
-    return spark.read.schema(schemas.LANDED_EVENTS).parquet(path)

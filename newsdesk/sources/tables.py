@@ -31,31 +31,67 @@ from pyspark.sql import types as T
 from newsdesk.sources.schemas import columns
 
 RUN_LOG = "run_log"
-RUN_LOG_SCHEMA = columns("job STRING, as_of DATE, finished_at TIMESTAMP")
+RUN_LOG_SCHEMA = columns("job STRING, as_of DATE, finished_at TIMESTAMP, redo BOOLEAN")
+ROOT_SETTING = "spark.newsdesk.tables"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: the cluster's ``spark.checkpoint.dir``.
+    """The shared folder for stored tables: ``spark.newsdesk.tables``, else ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode, a fresh temporary folder is
-    made and set as the checkpoint folder; on a cluster an unset value is an
-    error, since a machine-local folder would not be shared.
+    Tables outlive a session, so name a lasting folder. When both settings are
+    unset and Spark runs in local mode, a fresh temporary folder is made and
+    serves the session; on a cluster that is an error, since a machine-local
+    folder would not be shared.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get(ROOT_SETTING, None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        raise RuntimeError(f"set {ROOT_SETTING} or spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="newsdesk-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    spark.conf.set(ROOT_SETTING, root)
     return root
 
 
+def _path_and_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(p), system
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme."""
+    return _path_and_system(spark, path)[0].toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, system = _path_and_system(spark, path)
+    return system.getFileStatus(p).isDirectory()
+
+
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the paths' sizes, file counts and modification times; it changes when files arrive or change."""
+    parts = []
+    for path in paths:
+        p, system = _path_and_system(spark, path)
+        summary = system.getContentSummary(p)
+        parts.append((p.toString(), summary.getLength(), summary.getFileCount(), system.getFileStatus(p).getModificationTime()))
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _literal(value: str | dt.date) -> str:
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str):
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -77,6 +113,7 @@ class TableStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         self._schemas: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
         self._finished: dict[str, set[dt.date]] | None = None
+        self._newest: dict[str, dt.date] = {}
 
     # -- catalog -----------------------------------------------------------
     def name(self, table: str) -> str:
@@ -104,9 +141,8 @@ class TableStore:
         return self.name(table)
 
     def _folder_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        p, system = _path_and_system(self.spark, path)
+        return system.exists(p)
 
     def read(self, table: str) -> DataFrame:
         """The table, with columns in its declared order (partition columns in place)."""
@@ -147,15 +183,17 @@ class TableStore:
                          for f in schema.fields if f.name not in parts)
         return f"SELECT {cols} WHERE false"
 
+    def clear_partitions(self, table: str, partitions: list[dict]) -> None:
+        """Empty the given partitions (column to value) and drop them from the catalog."""
+        for values in partitions:
+            spec = ", ".join(f"{column} = {_literal(value)}" for column, value in values.items())
+            with _overwrite_mode(self.spark, "static"):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) " + self._empty_select(table))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
+
     def clear_dates(self, table: str, dates) -> None:
         """Empty the given date partitions and drop them from the catalog."""
-        for day in sorted(set(dates)):
-            with _overwrite_mode(self.spark, "static"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (event_date = DATE'{day.isoformat()}') "
-                    + self._empty_select(table))
-            self.spark.sql(
-                f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (event_date = DATE'{day.isoformat()}')")
+        self.clear_partitions(table, [{"event_date": day} for day in sorted(set(dates))])
 
     def replace_dates(self, table: str, df: DataFrame, first: dt.date, last: dt.date,
                       dates_with_rows=None) -> None:
@@ -196,29 +234,58 @@ class TableStore:
         self.ensure(RUN_LOG, RUN_LOG_SCHEMA, partition_by=())
 
     def _log(self) -> dict[str, set[dt.date]]:
-        """Finished run dates per job, read once and kept in step with ``record_runs``."""
+        """Finished run dates per job, read once and kept in step with later entries."""
         if self._finished is None:
             self._ensure_log()
-            rows = self.read(RUN_LOG).groupBy("job").agg(F.collect_set("as_of")).collect()
-            self._finished = {job: set(days) for job, days in rows}
+            self._finished = {}
+            for job, as_of, redo in self.read(RUN_LOG).orderBy("finished_at").select("job", "as_of", "redo").collect():
+                self._apply(job, [as_of], redo)
         return self._finished
 
-    def record_runs(self, job: str, first: dt.date, last: dt.date) -> None:
-        """Record the run dates ``first..last`` as finished."""
-        self._ensure_log()
-        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        rows = self.spark.createDataFrame([(job, day) for day in days], "job STRING, as_of DATE") \
+    def _apply(self, job: str, days: list[dt.date], redo: bool) -> None:
+        done = self._finished.setdefault(job, set())
+        if redo:
+            done.difference_update([day for day in done if day >= days[0]])
+        else:
+            done.update(days)
+            self._newest[job] = max([*days, self._newest.get(job, days[0])])
+
+    def _record(self, entries: list[tuple[str, dt.date]], redo: bool) -> None:
+        self._log()
+        rows = self.spark.createDataFrame([(job, day, redo) for job, day in entries], "job STRING, as_of DATE, redo BOOLEAN") \
             .withColumn("finished_at", F.current_timestamp())
         self.append(RUN_LOG, rows.coalesce(1))
-        self._log().setdefault(job, set()).update(days)
+        for job, day in entries:
+            self._apply(job, [day], redo)
+
+    def record_runs(self, job: str, first: dt.date, last: dt.date) -> None:
+        """Record the run dates ``first..last`` as finished."""
+        self._record([(job, first + dt.timedelta(days=i)) for i in range((last - first).days + 1)], redo=False)
 
     def record_run(self, job: str, as_of: dt.date) -> None:
         self.record_runs(job, as_of, as_of)
 
+    def redo_from(self, day: dt.date) -> None:
+        """Count every job's runs from ``day`` on as unfinished, since their input changed."""
+        stale = [job for job, done in self._log().items() if any(d >= day for d in done)]
+        if stale:
+            self._record([(job, day) for job in stale], redo=True)
+
+    def redo_all(self, prefix: str) -> None:
+        """Count all runs of the jobs whose name starts with ``prefix`` as unfinished."""
+        stale = [(job, min(done)) for job, done in self._log().items() if done and job.startswith(prefix)]
+        if stale:
+            self._record(stale, redo=True)
+
     def finished_runs(self, job: str) -> set[dt.date]:
-        """All run dates recorded as finished for ``job``."""
+        """All run dates recorded as finished for ``job`` and not to be redone."""
         return self._log().get(job, set())
 
     def last_run(self, job: str) -> dt.date | None:
         """The latest run date recorded as finished for ``job``."""
         return max(self.finished_runs(job), default=None)
+
+    def newest_run(self, job: str) -> dt.date | None:
+        """The latest run date ever finished for ``job``, to be redone or not: how far its table reaches."""
+        self._log()
+        return self._newest.get(job)

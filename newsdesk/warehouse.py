@@ -12,6 +12,13 @@
   ``plans.content``), replaces the batch's dates, and records the batch's
   last run date. A stopped backfill resumes after the last recorded run;
   calling it again when it is finished changes nothing;
+* ``land`` brings the landed copy of the export up to date. Days whose events
+  changed count as not yet processed, so the next question repeats the runs
+  from the first changed day on;
+* ``fact_at`` and ``*_mart_at`` give a table as of any run date. There is one
+  history: a date is final ``lookback`` days later, so an earlier run date only
+  differs in its own window and in dates that have expired since, and just
+  those are computed again;
 * ``rebuild_*_mart`` replace a whole mart from its stored fact;
   ``refresh_*_mart`` replace only the window's dates, leaving older mart
   dates (and their staff attributes) as they were;
@@ -35,13 +42,15 @@ from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events
 from newsdesk.sources.rosters import load_authors, load_editors
 from newsdesk.sources.landing import LANDED, land_raw_events
-from newsdesk.sources.tables import TableStore
+from newsdesk.sources.tables import TableStore, files_state
 
 CONTENT_TABLES = {"v2": "content_daily", "v1": "content_daily_v1"}
 CONTENT_SCHEMAS = {"v2": schemas.CONTENT_DAILY, "v1": schemas.CONTENT_DAILY_V1}
 VIDEO_TABLE = "video_daily"
 CONTENT_MART = "content_mart"
 VIDEO_MART = "video_mart"
+# Log entry of a full content mart rebuild; the state of the roster files follows it.
+ROSTERS_USED = "rosters in content_mart: "
 
 
 class Warehouse:
@@ -55,40 +64,27 @@ class Warehouse:
         self.editors_path = editors_path
         self.cfg = cfg
         self.batch_days = batch_days
-        self._landed: TableStore | None = None
-        self._first_day: dt.date | None = None
+        self._landed_state: str | None = None
 
     # -- inputs ------------------------------------------------------------
     def events(self) -> DataFrame:
-        """The events: a landed copy when one is in use, else the export itself."""
-        if self._landed is not None:
-            return self._landed.read(LANDED)
+        """The events: the landed copy while it is up to date, else the export itself."""
+        if self._landed_state is not None and self._landed_state == files_state(self.spark, self.events_path):
+            return self.store.read(LANDED)
         return read_raw_events(self.spark, self.events_path)
 
     def land(self) -> DataFrame:
-        """Land the export once, partitioned by property and event day, and read it from then on.
+        """Land what is new or changed in the export, partitioned by property and event day.
 
-        Later runs and backfill batches then read only the partitions of their
-        dates, instead of scanning the whole export each time.
+        Runs and backfill batches then read only the partitions of their dates,
+        instead of scanning the whole export each time.
         """
-        if self.store.last_run(LANDED) is None:
-            land_raw_events(self.spark, self.events_path, self.store)
-            self.store.record_run(LANDED, dt.date.today())
-        else:
-            self.store.ensure(LANDED, schemas.LANDED_EVENTS, partition_by=("property", "event_day"))
-        self._landed = self.store
+        state = files_state(self.spark, self.events_path)
+        if state != self._landed_state:
+            land_raw_events(self.spark, self.events_path, self.store, before_write=self.store.redo_from)
+            self._landed_state = state
         return self.store.read(LANDED)
 
-    def use_landed(self, other: "Warehouse") -> None:
-        """Read events from another warehouse's landed copy of the same export."""
-        other.land()
-        self._landed = other.store
-
-    def landed_span(self) -> tuple[dt.date, dt.date]:
-        """First and last event day of the landed copy, from its partition list."""
-        days = self._landed.partition_dates(LANDED, "event_day")
-        return days[0], days[-1]
-
     def authors(self) -> DataFrame:
         return load_authors(self.spark, self.authors_path)
 
@@ -96,9 +92,12 @@ class Warehouse:
         return load_editors(self.spark, self.editors_path)
 
     def event_span(self) -> tuple[dt.date, dt.date]:
-        """First and last valid event date of the export (one column is read)."""
-        lo, hi = self.events().select(event_day().alias("d")).agg(F.min("d"), F.max("d")).first()
-        return lo, hi
+        """First and last valid event date: from the landed partitions, else from one column of the export."""
+        events = self.events()
+        if "event_day" in events.columns:
+            days = self.store.partition_dates(LANDED, "event_day")
+            return days[0], days[-1]
+        return tuple(events.select(event_day().alias("d")).agg(F.min("d"), F.max("d")).first())
 
     # -- facts ---------------------------------------------------------------
     def _fact_table(self, kind: str) -> tuple[str, int]:
@@ -110,18 +109,23 @@ class Warehouse:
         self.store.ensure(name, CONTENT_SCHEMAS[kind])
         return name, version.retention_months(self.cfg)
 
+    def _rows(self, kind: str, first_run: dt.date, last_run: dt.date) -> tuple[DataFrame, DataFrame]:
+        """Aggregated events of the runs' dates, and the fact rows that the runs leave.
+
+        The aggregated events are checkpointed once: both the dictionaries and
+        the output read them, and their dates are the dates that get rows.
+        """
+        if kind == "video":
+            groups = aggregate_plays(self.events(), first_run, last_run, self.cfg).checkpoint(eager=True)
+            return groups, fact_from_plays(groups, first_run, last_run, self.cfg)
+        version: FactVersion = V2 if kind == "v2" else V1
+        groups = aggregate_views(self.events(), first_run, last_run, self.cfg, version).checkpoint(eager=True)
+        return groups, fact_from_groups(groups, first_run, last_run, self.cfg, version)
+
     def _runs(self, kind: str, first_run: dt.date, last_run: dt.date) -> None:
         """Apply the daily runs ``first_run..last_run`` in order as one step."""
         table, months = self._fact_table(kind)
-        # The aggregated events are checkpointed once: both the dictionaries and
-        # the output read them, and their dates are the dates that get rows.
-        if kind == "video":
-            groups = aggregate_plays(self.events(), first_run, last_run, self.cfg).checkpoint(eager=True)
-            rows = fact_from_plays(groups, first_run, last_run, self.cfg)
-        else:
-            version: FactVersion = V2 if kind == "v2" else V1
-            groups = aggregate_views(self.events(), first_run, last_run, self.cfg, version).checkpoint(eager=True)
-            rows = fact_from_groups(groups, first_run, last_run, self.cfg, version)
+        groups, rows = self._rows(kind, first_run, last_run)
         cutoff = retention_cutoff(last_run, months)
         first = first_run - dt.timedelta(days=self.cfg.lookback_days)
         filled = [r[0] for r in groups.select("event_date").distinct().collect()]
@@ -166,82 +170,114 @@ class Warehouse:
     def fact(self, kind: str) -> DataFrame:
         return self.store.read(self._fact_table(kind)[0])
 
-    def fact_through(self, kind: str, as_of, start=None) -> DataFrame:
+    def is_past(self, kind: str, as_of) -> bool:
+        """Whether the stored fact already reaches beyond the run date ``as_of``."""
+        newest = self.store.newest_run(self._fact_table(kind)[0])
+        return newest is not None and newest > as_date(as_of)
+
+    def fact_at(self, kind: str, as_of) -> DataFrame:
         """The fact as left by running every day from the export's first date through ``as_of``."""
         a = as_date(as_of)
-        table, _ = self._fact_table(kind)
-        if start is None:
-            self._first_day = self._first_day or self.event_span()[0]
-        self.backfill(kind, start or self._first_day, a)
-        return self.store.read(table)
+        table, months = self._fact_table(kind)
+        newest = max(a, self.store.newest_run(table) or a)
+        self.backfill(kind, self.event_span()[0], newest)
+        if newest == a:
+            return self.store.read(table)
+        one = dt.timedelta(days=1)
+        lookback = dt.timedelta(days=self.cfg.lookback_days)
+        cutoff, first_stored, window = retention_cutoff(a, months), retention_cutoff(newest, months), a - lookback
+        day = F.col("event_date")
+        rows = self.store.read(table).where((day >= F.lit(cutoff)) & (day < F.lit(window)))
+        expired = min(first_stored, window) - one
+        if cutoff <= expired:
+            again = self._rows(kind, cutoff + lookback, expired + lookback)[1]
+            rows = rows.unionByName(again.where(day.between(F.lit(cutoff), F.lit(expired))))
+        return rows.unionByName(self._rows(kind, a, a)[1])
 
     # -- marts ---------------------------------------------------------------
     def _content_mart_rows(self, fact: DataFrame) -> DataFrame:
         return content_mart(fact, self.authors(), self.editors(), self.cfg)
 
-    def rebuild_content_mart(self, as_of) -> DataFrame:
-        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
-        self.store.overwrite(CONTENT_MART, self._content_mart_rows(self.fact("v2")))
-        self.store.record_run(CONTENT_MART, as_date(as_of))
-        return self.store.read(CONTENT_MART)
+    def _mart_rows(self, mart: str, fact: DataFrame) -> DataFrame:
+        return video_mart(fact) if mart == VIDEO_MART else self._content_mart_rows(fact)
 
-    def refresh_content_mart(self, as_of) -> DataFrame:
-        first, last = refresh_window(as_date(as_of), self.cfg.lookback_days)
-        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
-        fact = self.fact("v2").where(F.col("event_date").between(F.lit(first), F.lit(last)))
-        self.store.replace_dates(CONTENT_MART, self._content_mart_rows(fact), first, last)
-        self.store.record_run(CONTENT_MART, last)
-        return self.store.read(CONTENT_MART)
+    def _mart_kind(self, mart: str) -> str:
+        """The kind of fact that ``mart`` is made from; registers the mart."""
+        self.store.ensure(mart, schemas.VIDEO_MART if mart == VIDEO_MART else schemas.CONTENT_MART)
+        return "video" if mart == VIDEO_MART else "v2"
 
-    def rebuild_video_mart(self, as_of) -> DataFrame:
-        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
-        self.store.overwrite(VIDEO_MART, video_mart(self.fact("video")))
-        self.store.record_run(VIDEO_MART, as_date(as_of))
-        return self.store.read(VIDEO_MART)
+    def _rosters_job(self) -> str:
+        return ROSTERS_USED + files_state(self.spark, self.authors_path, self.editors_path)
 
-    def refresh_video_mart(self, as_of) -> DataFrame:
-        first, last = refresh_window(as_date(as_of), self.cfg.lookback_days)
-        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
-        fact = self.fact("video").where(F.col("event_date").between(F.lit(first), F.lit(last)))
-        self.store.replace_dates(VIDEO_MART, video_mart(fact), first, last)
-        self.store.record_run(VIDEO_MART, last)
-        return self.store.read(VIDEO_MART)
+    def _rebuild(self, mart: str, as_of: dt.date) -> DataFrame:
+        kind = self._mart_kind(mart)
+        self.store.overwrite(mart, self._mart_rows(mart, self.fact(kind)))
+        if mart == CONTENT_MART:
+            self.store.redo_all(ROSTERS_USED)
+            self.store.record_run(self._rosters_job(), as_of)
+        self.store.record_run(mart, as_of)
+        return self.store.read(mart)
 
-    def content_mart_at(self, as_of) -> DataFrame:
-        """The content mart rebuilt from the fact through ``as_of`` (reused when already built)."""
+    def _refresh(self, mart: str, first: dt.date, last: dt.date) -> DataFrame:
+        """Replace the mart's dates ``first..last``.
+
+        The run is recorded only if no earlier run is missing, so that a mart
+        with a gap is not taken for a complete one.
+        """
+        fact = self.fact(self._mart_kind(mart)).where(F.col("event_date").between(F.lit(first), F.lit(last)))
+        self.store.replace_dates(mart, self._mart_rows(mart, fact), first, last)
+        built = self.store.last_run(mart)
+        if built is not None and self._first_changed(built) >= first:
+            self.store.record_run(mart, last)
+        return self.store.read(mart)
+
+    def _first_changed(self, built: dt.date) -> dt.date:
+        """The first date that runs after ``built`` rewrite."""
+        return built + dt.timedelta(days=1 - self.cfg.lookback_days)
+
+    def _mart_at(self, mart: str, as_of) -> DataFrame:
         a = as_date(as_of)
-        self.fact_through("v2", a)
-        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
-        if self.store.last_run(CONTENT_MART) != a:
-            self.rebuild_content_mart(a)
-        return self.store.read(CONTENT_MART)
+        kind = self._mart_kind(mart)
+        fact = self.fact_at(kind, a)
+        if self.is_past(kind, a):
+            return self._mart_rows(mart, fact).select(*self.store.read(mart).columns)
+        built = self.store.last_run(mart)
+        if built is None or (mart == CONTENT_MART and not self.store.finished_runs(self._rosters_job())):
+            self._rebuild(mart, a)
+        elif built < a:
+            self._refresh(mart, self._first_changed(built), a)
+        cutoff = retention_cutoff(a, self._fact_table(kind)[1])
+        return self.store.read(mart).where(F.col("event_date") >= F.lit(cutoff))
+
+    def content_mart_at(self, as_of) -> DataFrame:
+        """The content mart of the fact through ``as_of``; a stored mart is extended, not rebuilt."""
+        return self._mart_at(CONTENT_MART, as_of)
 
     def video_mart_at(self, as_of) -> DataFrame:
-        a = as_date(as_of)
-        self.fact_through("video", a)
-        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
-        if self.store.last_run(VIDEO_MART) != a:
-            self.rebuild_video_mart(a)
-        return self.store.read(VIDEO_MART)
+        """The video mart of the fact through ``as_of``; a stored mart is extended, not rebuilt."""
+        return self._mart_at(VIDEO_MART, as_of)
+
+    def rebuild_content_mart(self, as_of) -> DataFrame:
+        return self._rebuild(CONTENT_MART, as_date(as_of))
+
+    def rebuild_video_mart(self, as_of) -> DataFrame:
+        return self._rebuild(VIDEO_MART, as_date(as_of))
+
+    def refresh_content_mart(self, as_of) -> DataFrame:
+        return self._refresh(CONTENT_MART, *refresh_window(as_date(as_of), self.cfg.lookback_days))
+
+    def refresh_video_mart(self, as_of) -> DataFrame:
+        return self._refresh(VIDEO_MART, *refresh_window(as_date(as_of), self.cfg.lookback_days))
 
     # -- morning sequence --------------------------------------------------------
-    def prepare_chain(self, as_of) -> None:
-        """Bring facts and marts to the state of the morning before ``as_of``.
+    def prepare(self, mart: str, as_of) -> None:
+        """Bring a mart and its fact to the state of the morning before ``as_of``.
 
-        Facts are backfilled through the day before; marts that were never
-        built are rebuilt from them. State already further along is left as it
-        is, since every step is idempotent.
+        If that day's run is already stored it stays, since every step can be repeated.
         """
-        before = as_date(as_of) - dt.timedelta(days=1)
-        for kind in ("v2", "video"):
-            table, _ = self._fact_table(kind)
-            done = self.store.last_run(table)
-            if done is None or done < before:
-                self.fact_through(kind, before)
-        if self.store.last_run(CONTENT_MART) is None:
-            self.rebuild_content_mart(self.store.last_run(CONTENT_TABLES["v2"]))
-        if self.store.last_run(VIDEO_MART) is None:
-            self.rebuild_video_mart(self.store.last_run(VIDEO_TABLE))
+        a = as_date(as_of)
+        newest = self.store.newest_run(self._fact_table(self._mart_kind(mart))[0])
+        self._mart_at(mart, a if newest == a else a - dt.timedelta(days=1))
 
     def refresh_chain(self, as_of) -> None:
         """Content fact, video fact, content mart, video mart — in that order."""
@@ -254,14 +290,13 @@ class Warehouse:
     def window_summary(self, as_of) -> DataFrame:
         """Rows and measure totals per table and window date, for checking a morning run."""
         first, last = refresh_window(as_date(as_of), self.cfg.lookback_days)
-        self._fact_table("v2")
-        self._fact_table("video")
-        self.store.ensure(CONTENT_MART, schemas.CONTENT_MART)
-        self.store.ensure(VIDEO_MART, schemas.VIDEO_MART)
+        tables = (("content_daily", self.fact_at("v2", last), "total_views"),
+                  ("video_daily", self.fact_at("video", last), "total_video_plays"),
+                  ("content_mart", self.content_mart_at(last), "total_views"),
+                  ("video_mart", self.video_mart_at(last), "total_video_plays"))
         parts = []
-        for name, measure in (("content_daily", "total_views"), ("video_daily", "total_video_plays"),
-                              ("content_mart", "total_views"), ("video_mart", "total_video_plays")):
-            parts.append(self.store.read(name)
+        for name, rows, measure in tables:
+            parts.append(rows
                          .where(F.col("event_date").between(F.lit(first), F.lit(last)))
                          .groupBy("event_date")
                          .agg(F.count(F.lit(1)).alias("row_count"), F.sum(measure).alias("measure_total"))
