@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.config import DEFAULT, SiteConfig
-from newsdesk.functions import sketches
 from newsdesk.functions.dates import as_date
 from newsdesk.functions.text import strip
 from newsdesk.operators.staff import editor_multiplicity, split_authors
+from newsdesk.plans.content import regroup
 
 REPORT_KEYS = ("report_granularity", "platform", "report_date", "pub_date", "page_type", "item_id",
                "item_title", "vertical_name", "author_name", "tohash")
@@ -27,28 +27,23 @@ def author_report(fact_v1: DataFrame, editors: DataFrame, cfg: SiteConfig = DEFA
     Each row also pairs with every editor roster row of its trimmed creator
     handle (or stays alone without one); the pairing selects nothing, so it
     is applied as a view multiplier. Users and sessions are unaffected.
-    Both grains come from one aggregation: each row is emitted once per
-    grain with its dates at that grain.
+    Months are merged from the daily rows, so a sketch is copied once per
+    co-author and no more.
     """
     mult = editor_multiplicity(editors, cfg)
     rows = (split_authors(fact_v1)
             .join(mult, strip("created_by_username") == F.col("_editor_key"), "left")
             .withColumn("total_views", F.col("total_views") * F.coalesce("_editor_rows", F.lit(1))))
-    grains = F.array(
-        F.struct(F.lit("Daily").alias("g"), F.col("event_date").alias("d"), F.col("item_publication_date").alias("p")),
-        F.struct(F.lit("Monthly").alias("g"), F.trunc("event_date", "month").alias("d"),
-                 F.trunc("item_publication_date", "month").alias("p")),
-    )
-    exploded = rows.withColumn("_grain", F.explode(grains)).select(
-        F.col("_grain.g").alias("report_granularity"), "platform",
-        F.col("_grain.d").alias("report_date"), F.col("_grain.p").alias("pub_date"),
-        "page_type", "item_id", "item_title", "vertical_name", "author_name", "tohash",
-        "total_views", "users_sketch", "sessions_sketch")
-    return exploded.groupBy(*REPORT_KEYS).agg(
-        F.sum("total_views").alias("total_views"),
-        sketches.estimate("users_sketch").alias("unique_users"),
-        sketches.estimate("sessions_sketch").alias("unique_sessions"),
-    )
+    daily = rows.withColumns({
+        "report_granularity": F.lit("Daily"), "report_date": F.col("event_date"), "pub_date": F.col("item_publication_date")})
+    daily = regroup(daily, REPORT_KEYS)
+    monthly = regroup(daily.withColumns({
+        "report_granularity": F.lit("Monthly"), "report_date": F.trunc("report_date", "month"),
+        "pub_date": F.trunc("pub_date", "month")}), REPORT_KEYS)
+    return daily.unionByName(monthly).select(
+        *REPORT_KEYS, "total_views",
+        F.hll_sketch_estimate("users_sketch").alias("unique_users"),
+        F.hll_sketch_estimate("sessions_sketch").alias("unique_sessions"))
 
 
 def author_rolling_average(fact_v1: DataFrame, as_of, warm_up: bool = False, days: int = 7,

@@ -74,6 +74,18 @@ def test_author_report_editor_rows_multiply_views(spark):
     assert (r["total_views"], r["unique_users"]) == (20, 2)
 
 
+def test_author_report_months_merge_users_of_their_days(spark):
+    rows = [dict(BASE, event_date=day(d), item_publication_date=day(p), total_views=v, users=users)
+            for d, p, v, users in (("2026-12-01", "2026-12-01", 3, ["u1", "u2"]), ("2026-12-30", "2026-12-15", 4, ["u2", "u3"]),
+                                   ("2026-11-30", "2026-11-30", 5, ["u1"]))]
+    report = reports.author_report(fact_df(spark, schemas.CONTENT_DAILY_V1, rows), roster(spark, [], schemas.EDITORS))
+    got = {(r["report_granularity"], r["report_date"].isoformat(), r["pub_date"].isoformat()): (r["total_views"], r["unique_users"])
+           for r in report.collect()}
+    assert got == {("Daily", "2026-12-01", "2026-12-01"): (3, 2), ("Daily", "2026-12-30", "2026-12-15"): (4, 2),
+                   ("Daily", "2026-11-30", "2026-11-30"): (5, 1), ("Monthly", "2026-12-01", "2026-12-01"): (7, 3),
+                   ("Monthly", "2026-11-01", "2026-11-01"): (5, 1)}
+
+
 def test_rolling_average_calendar_days(spark):
     rows = [dict(BASE, event_date=day(d), total_views=v, users=["u"])
             for d, v in (("2026-12-20", 7), ("2026-12-26", 14), ("2026-12-27", 21))]
