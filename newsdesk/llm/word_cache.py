@@ -12,8 +12,8 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 GENERATION = 400_000
@@ -49,7 +49,9 @@ class Encoder:
         self._words = WordCache(self._whole)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # The fast variant leaves out character offsets, which nobody asks for here.
+        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens; their strings in a text are ordinary text."""
