@@ -22,8 +22,8 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS = np.cumprod(np.full(64, 0x100000001B3, np.uint64), dtype=np.uint64)
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (bytes, offsets) blocks of whole texts, about ``BLOCK_BYTES`` each; null counts as empty."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (bytes, offsets) blocks of whole texts, about ``block_bytes`` each; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return
@@ -32,7 +32,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last

@@ -11,17 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.llm.groups import staged
-from newsdesk.llm.word_cache import encoder
+from newsdesk.llm.word_cache import ID_BYTES, as_binary, encoder
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-ID_BYTES = 4
 PIECE_FIELDS = (("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                 ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()))
 BATCH_PIECES = 1_000
@@ -29,19 +29,16 @@ BATCH_PIECES = 1_000
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each row's ids with ``end_id`` after them, its partition, and the ids before it in that partition."""
-    end = end_id.to_bytes(ID_BYTES, "little")
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part, before = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        texts_encoder, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, BATCH_PIECES):
-                rows = batch.slice(first, BATCH_PIECES)
-                ids = [encode_text(text or "") + end for text in rows.column("text").to_pylist()]
-                places = list(accumulate((len(own) // ID_BYTES for own in ids), initial=before))
-                before = places[-1]
+            first = 0
+            for ids, bounds in texts_encoder.encode(batch.column("text"), end_id):
+                rows = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array([part] * len(ids), pa.int32()), pa.array(places[:-1], pa.int64()), pa.array(ids, pa.binary())],
+                    [batch.column("doc_id").slice(first, rows), pa.array(np.full(rows, part, np.int32)), pa.array(before + bounds[:-1]), as_binary(ids, bounds)],
                     ["doc_id", "part", "place", "ids"])
+                first, before = first + rows, before + int(bounds[-1])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(encode, "doc_id long, part int, place long, ids binary"))

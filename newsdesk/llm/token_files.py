@@ -14,17 +14,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm.wavelet import WaveletMatrix
-from newsdesk.llm.word_cache import encoder
+from newsdesk.llm.wavelet import WaveletMatrix, stored_length
+from newsdesk.llm.word_cache import ID_BYTES, encoder
 
 SHARD_TOKENS = 1 << 21
 END_ID = 0
-ID_BYTES = 4
 SUFFIX = ".wvmx"
 
 
@@ -35,34 +35,36 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     document. A null text counts as empty. Rows without doc_id come first;
     repeated rows are written each time. An empty table writes no shard.
     """
-    end = end_id.to_bytes(ID_BYTES, "little")
     shared, path = fs.FileSystem.from_uri(folder)
     shared.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        part, shard = TaskContext.get().partitionId(), 0
         store, root = fs.FileSystem.from_uri(folder)
-        doc_ids, ids, tokens, shard = [], [], 0, 0
+        waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def flush() -> None:
-            name = f"{root}/part-{part:06d}-{shard:06d}"
+            nonlocal shard
+            doc_ids = pa.concat_arrays([own for own, _, _ in waiting])
             matrix = WaveletMatrix.build(
-                np.frombuffer(b"".join(ids), "<u4"), lengths=np.array([len(own) // ID_BYTES for own in ids], np.int64),
-                doc_ids=np.array([d or 0 for d in doc_ids], np.int64), has_id=np.array([d is not None for d in doc_ids], np.uint8))
+                np.concatenate([ids for _, ids, _ in waiting]), lengths=np.concatenate([np.diff(bounds) for _, _, bounds in waiting]),
+                doc_ids=pc.fill_null(doc_ids, 0).to_numpy(), has_id=doc_ids.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8))
+            name = f"{root}/part-{part:06d}-{shard:06d}"
             partial = f"{name}.{uuid.uuid4().hex}.partial"
             with store.open_output_stream(partial) as out:
                 out.write(matrix.to_bytes())
             store.move(partial, name + SUFFIX)
+            waiting.clear()
+            shard += 1
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                ids.append(encode(text.as_py() or "") + end)
-                tokens += len(ids[-1]) // ID_BYTES
-                if tokens >= shard_tokens:
+            first = 0
+            for ids, bounds in encoder(tokenizer).encode(batch.column("text"), end_id):
+                waiting.append((batch.column("doc_id").slice(first, len(bounds) - 1), ids, bounds))
+                first += len(bounds) - 1
+                if sum(len(own) for _, own, _ in waiting) >= shard_tokens:
                     flush()
-                    doc_ids, ids, tokens, shard = [], [], 0, shard + 1
-        if ids:
+        if waiting:
             flush()
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32())], ["part"])
 
@@ -100,5 +102,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def _shard_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = [path.rpartition("/")[2] for path in batch.column("path").to_pylist()]
-        tokens = [WaveletMatrix.from_bytes(content.as_py()).length for content in batch.column("content")]
+        tokens = [stored_length(content.as_py()) for content in batch.column("content")]
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(tokens, pa.int64())], ["shard", "tokens"])

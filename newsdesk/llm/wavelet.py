@@ -134,6 +134,12 @@ class WaveletMatrix:
         return cls(header["length"], header["zeros"], planes, counts, extra)
 
 
+def stored_length(content: bytes) -> int:
+    """Number of ids in a file's bytes, read from its header alone."""
+    size, = struct.unpack_from("<Q", content, len(MAGIC))
+    return json.loads(zstandard.ZstdDecompressor().decompress(content[len(MAGIC) + 8:len(MAGIC) + 8 + size]))["length"]
+
+
 def _counts(packed: np.ndarray) -> np.ndarray:
     """Ones before each block, and one more entry for the end."""
     per_byte = np.bitwise_count(packed)

@@ -1,24 +1,35 @@
 """Encoding of whole texts through a bounded cache of word encodings.
 
 Subword tokenizers split a text before white space that follows other
-characters and encode the parts on their own. Most parts repeat, so each is
-encoded once and looked up from then on, which gives the same ids as encoding
-the text in one go.
+characters, and between a letter and a stop or comma, and encode the parts on
+their own. Most parts repeat, so each is encoded once and looked up from then
+on, which gives the same ids as encoding the text in one go. Parts are found
+and their ids laid out with numpy and Arrow for a block of texts at a time;
+Python only sees the block's distinct parts.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from newsdesk.llm.ngrams import text_blocks
+
 GENERATION = 400_000
-_PARTS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_OTHER_SPACE = re.compile("[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \t\n\v\f\r") + "]")
+LONGEST_KEPT = 100
+BLOCK_BYTES = 1 << 22
+ID_BYTES = 4
+_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_STOP = np.isin(np.arange(256), list(b".,"))
+_OTHER_SPACE = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in map(chr, range(0x3001)) if c.isspace() and c not in " \t\n\v\f\r") + "]"
 
 
 class WordCache(dict):
@@ -40,24 +51,61 @@ class WordCache(dict):
 
 
 class Encoder:
-    """Texts to ids of one tokenizer file, as little-endian unsigned 32-bit integers."""
+    """Texts to ids of one tokenizer file, without special tokens; their strings in a text are ordinary text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._words = WordCache(self._whole)
+        self._words = WordCache(self._part_ids)
 
-    def _whole(self, text: str) -> bytes:
+    def _part_ids(self, part: bytes) -> bytes:
         # The fast variant leaves out character offsets, which nobody asks for here.
-        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = self._tokenizer.encode_batch_fast([part.decode()], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` without special tokens; their strings in a text are ordinary text."""
-        if _OTHER_SPACE.search(text):
-            return self._whole(text)
-        return b"".join(map(self._words.__getitem__, _PARTS.findall(text)))
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield (ids, bounds) for blocks of ``texts``: text k of a block has the ids from bounds[k] to bounds[k + 1].
+
+        ``end_id`` follows the ids of every text; a null text counts as empty.
+        """
+        first = 0
+        for data, offsets in text_blocks(texts, BLOCK_BYTES):
+            own = texts.slice(first, len(offsets) - 1)
+            first += len(own)
+            whole = pc.fill_null(pc.match_substring_regex(own, _OTHER_SPACE), False).to_numpy(zero_copy_only=False)
+            yield self._encode_block(data, offsets, _part_starts(data, offsets, whole), end_id)
+
+    def _encode_block(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        edges = np.append(starts, len(data))
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+        known = [self._words[part] if len(part) <= LONGEST_KEPT else self._part_ids(part) for part in parts.dictionary.to_pylist()]
+        pool, index = np.frombuffer(b"".join(known), "<u4"), parts.indices.to_numpy()
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // ID_BYTES
+        ends = np.concatenate([[0], np.cumsum(sizes[index])])
+        shift = (np.cumsum(sizes) - sizes)[index] - ends[:-1]
+        ids = pool[np.arange(ends[-1]) + np.repeat(shift, sizes[index])]
+        bounds = ends[np.searchsorted(starts, offsets)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+def _part_starts(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where the parts of a block's texts start; the texts marked ``whole`` are one part each.
+
+    Those hold white space beyond ASCII, which may join with ASCII white space.
+    """
+    space = _SPACE[data]
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (space[1:] & ~space[:-1]) | (_STOP[data[1:]] & _LETTER[data[:-1]])
+    for k in np.flatnonzero(whole):
+        begins[offsets[k]:offsets[k + 1]] = False
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(begins)
+
+
+def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's ids as little-endian unsigned 32-bit integers."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(ids)]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)

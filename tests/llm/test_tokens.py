@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer, models
 from newsdesk.llm import merge_dropout, packing, token_counts, token_files
 from newsdesk.llm.wavelet import WaveletMatrix
 from newsdesk.llm.word_cache import Encoder, WordCache
-from odd_texts import ODD_TEXTS
+from odd_texts import ODD_TEXTS, PUNCTUATED_TEXTS
 
 
 def direct_ids(path, text):
@@ -26,8 +27,11 @@ def test_cached_encoding_equals_the_tokenizer(tokenizers_dir, texts, name):
     path = os.path.join(tokenizers_dir, name)
     encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    for text in filter(None, texts[:400] + ODD_TEXTS):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    given = texts + ODD_TEXTS + PUNCTUATED_TEXTS
+    found = [ids[a:b].tolist() for ids, bounds in encoder.encode(pa.array(given), 77) for a, b in zip(bounds, bounds[1:])]
+    assert len(found) == len(given)
+    for text, ids in zip(given, found):
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 77]
 
 
 def test_word_cache_forgets_only_old_words():
