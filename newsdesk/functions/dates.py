@@ -14,6 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MICROS = 24 * 3600 * 1_000_000
+# The reporting zone is UTC+2.
+REPORTING_OFFSET_MICROS = 2 * 3600 * 1_000_000
+
 
 def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -110,3 +114,10 @@ def date_range(first, last) -> Period:
 def named_month(year: int, month: int) -> Period:
     first = dt.date(year, month, 1)
     return Period(first, add_months(first, 1))
+
+
+def reporting_date(micros: Column | str) -> Column:
+    """The date of a time in epoch microseconds in the reporting zone, whatever the session's time zone."""
+    local = (F.col(micros) if isinstance(micros, str) else micros) + REPORTING_OFFSET_MICROS
+    days = (local - F.pmod(local, F.lit(DAY_MICROS))) / DAY_MICROS
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), days.cast("int"))

@@ -29,12 +29,12 @@ from newsdesk.functions.dates import as_date
 from newsdesk.operators import classify
 from newsdesk.operators.dictionary import item_dictionary as build_item_dictionary
 from newsdesk.operators.dictionary import video_dictionary as build_video_dictionary
-from newsdesk.operators.extract import app_screen_views, web_page_views
-from newsdesk.plans import accuracy, marts, metrics, reports
+from newsdesk.operators.extract import app_screen_views, content_views, web_page_views
+from newsdesk.plans import accuracy, audits, marts, metrics, readership, reports
 from newsdesk.plans.content import classified_views, content_fact
 from newsdesk.plans.video import windowed_plays
-from newsdesk.sources import export
-from newsdesk.sources.raw_events import window_events
+from newsdesk.sources import export, schemas
+from newsdesk.sources.raw_events import event_day, read_raw_events, window_events
 from newsdesk.sources.tables import TableStore, files_state, is_folder, qualified, shared_root
 from newsdesk.streaming import live
 from newsdesk.warehouse import CONTENT_MART, VIDEO_MART, Warehouse
@@ -682,3 +682,51 @@ def stream_unique_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running views and distinct-user estimates per date and platform, with sketches as stream state."""
     return _stream(spark, data_dir, "daily_users", live.daily_users, live.DAILY_USERS, ["event_date", "platform"])
 
+
+# -- readers, sessions and input checks --------------------------------------------
+
+def _complete_days_views(spark: SparkSession, data_dir: str, t: dt.date) -> DataFrame:
+    """All counted content views of the export before the run date."""
+    events = _events(spark, data_dir)
+    if "event_day" not in events.columns:
+        events = events.withColumn("event_day", event_day())
+    return content_views(events.where((F.col("event_date") < dates.shard_suffix(t)) & (F.col("event_day") < F.lit(t))))
+
+
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newsroom system's article catalog, one row per article."""
+    return spark.read.schema(schemas.ARTICLES).parquet(f"{data_dir.rstrip('/')}/articles.parquet")
+
+
+def article_life_span(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How long each article of the catalog keeps being read after its publication."""
+    views = _complete_days_views(spark, data_dir, run_date(spark, data_dir, as_of))
+    return readership.article_life_span(views, _articles(spark, data_dir))
+
+
+def session_landing_pages(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Where web sessions begin, how many end after one view, and how long they are."""
+    return readership.session_landing_pages(_complete_days_views(spark, data_dir, run_date(spark, data_dir, as_of)))
+
+
+def reader_retention_by_week(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Weekly reader cohorts per platform and the share that reads again in each later week."""
+    return readership.reader_retention(_complete_days_views(spark, data_dir, run_date(spark, data_dir, as_of)))
+
+
+def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw event of the export accounted for: counted, or left out and why."""
+    return audits.event_reconciliation(read_raw_events(spark, input_paths(data_dir)[0]))
+
+
+def roster_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Mistakes in the hand-uploaded rosters, found by comparing them with the content fact."""
+    wh = warehouse(spark, data_dir)
+    return audits.roster_audit(_fact(spark, data_dir, "v2", as_of), wh.authors(), wh.editors())
+
+
+def staff_output_from_catalog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """This month's published articles per author and editor against their goals, unread articles included."""
+    t = run_date(spark, data_dir, as_of)
+    wh, period = warehouse(spark, data_dir), dates.this_month(t)
+    return audits.staff_output(_articles(spark, data_dir), _complete_days_views(spark, data_dir, t), wh.authors(), wh.editors(), period, period.days)

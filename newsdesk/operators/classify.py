@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsdesk.config import DEFAULT, SiteConfig
+from newsdesk.config import DEFAULT, PLATFORM_WEB, SiteConfig
 
 HOMEPAGE = "homepage"
 SECTION_PAGE = "section_page"
@@ -133,3 +133,9 @@ def app_type(platform: str | Column, version: str) -> Column:
     p = _c(platform)
     main, sport = (main_app_type_v2(), sport_app_type_v2()) if version == "v2" else (main_app_type_v1(), sport_app_type_v1())
     return F.when(p == "Main_App", main).when(p == "Sport_App", sport)
+
+
+def event_page_type(cfg: SiteConfig = DEFAULT) -> Column:
+    """Page type of one content view of any platform, by the event alone: the web campaign rule reads its own tag."""
+    platform = F.col("platform")
+    return F.when(platform == PLATFORM_WEB, web_page_type("tohash", cfg)).otherwise(app_type(platform, "v2"))

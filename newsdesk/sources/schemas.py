@@ -60,6 +60,10 @@ def columns(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
+ARTICLES = columns(
+    "item_id BIGINT, item_type STRING, item_title STRING, vertical_name STRING, item_author STRING, "
+    "content_provider STRING, createdByUsername STRING, tohash STRING, publication_timestamp BIGINT"
+)
 CONTENT_DAILY = columns(
     "platform STRING, page_type STRING, event_date DATE, item_id STRING, vertical_name STRING, "
     "item_title STRING, item_author_provider STRING, CategoryName STRING, created_by_username STRING, "

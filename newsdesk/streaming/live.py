@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsdesk.config import DEFAULT, PLATFORM_WEB, SiteConfig
+from newsdesk.config import DEFAULT, SiteConfig
 from newsdesk.functions import sketches
 from newsdesk.operators import classify
 from newsdesk.operators.extract import content_views, video_plays
@@ -47,11 +47,7 @@ def view_counts(events: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     The web campaign rule uses the event's own tag, since a stream has no
     window dictionary.
     """
-    views = content_views(events, cfg)
-    p = F.col("platform")
-    page_type = F.when(p == PLATFORM_WEB, classify.web_page_type("tohash", cfg)).otherwise(
-        classify.app_type(p, "v2"))
-    return (views.withColumn("page_type", page_type)
+    return (content_views(events, cfg).withColumn("page_type", classify.event_page_type(cfg))
             .groupBy("event_date", "platform", "page_type", "item_id")
             .agg(F.count(F.lit(1)).alias("views")))
 
