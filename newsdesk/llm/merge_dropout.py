@@ -1,23 +1,28 @@
 """SentencePiece byte-pair encoding with seeded merge-dropout.
 
 A text's characters are merged pair by pair, the best-scored piece first. Each
-candidate merge is skipped when a keyed hash of the seed, the word and the
-merge's place says so; the same text therefore gets other pieces under another
-seed, and the same ones under the same seed. With a dropout of 0 the pieces are
-those of the SentencePiece library. Every encoding decodes to the exact text.
-
-Pieces hold a space only at their start, so a text is encoded word by word and
-repeated words are looked up. Documents are dealt over ``VARIANTS`` seeds, so a
-word appears in several segmentations.
+candidate merge is skipped with the same chance, whatever the word and wherever
+it stands: the draws follow from the seed, the document and the place in it. A
+document therefore gets other pieces under another seed, and the same ones under
+the same seed, and a word's repeats vary within a document and between documents.
+With a dropout of 0 the pieces are those of the SentencePiece library. Every
+encoding decodes to the exact text.
+
+Pieces hold a space only at their start, so a text is encoded word by word. What
+a word becomes depends only on which of its candidate merges are skipped, so the
+pieces are looked up by the word and the numbers of its skipped candidates.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from hashlib import blake2b
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, repeat
+from math import inf, log, log1p
+from random import Random
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +34,9 @@ from newsdesk.llm.word_cache import WordCache
 
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 2
+LONGEST_KEPT = 40
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-_SPREAD, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 class MergeEncoder:
@@ -43,17 +47,48 @@ class MergeEncoder:
         names = [pieces.id_to_piece(i) for i in range(pieces.vocab_size())]
         self._byte_ids = [pieces.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         special = {i for i in range(len(names)) if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)}
-        self._ids = {name.replace(SPACE, " "): i for i, name in enumerate(names) if i not in special}
-        self._ranks = {name: -pieces.get_score(i) for name, i in self._ids.items()}
+        ids = {name.replace(SPACE, " "): i for i, name in enumerate(names) if i not in special}
+        self._packed = {name: pack("<I", i) for name, i in ids.items()}
+        self._ranks = {name: -pieces.get_score(i) for name, i in ids.items()}
         self._texts = [b"" if i in special else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for byte, i in enumerate(self._byte_ids):
             self._texts[i] = bytes([byte])
-        self._limit, self._seed = int(dropout * (1 << 64)), seed
-        self._words = [WordCache(lambda word, v=v: self._encode_word(word, v), limit=200_000) for v in range(VARIANTS)]
-
-    def _encode_word(self, word: str, variant: int) -> bytes:
+        self._dropout, self._seed = dropout, seed
+        self._words = WordCache(lambda word: self._merge_short((word,)))
+        self._varied = WordCache(self._merge_short)
+
+    def _gaps(self, document: int) -> Iterator[int]:
+        """How many candidate merges of a document are taken before each skipped one."""
+        if not 0 < self._dropout < 1:
+            return repeat(0 if self._dropout else inf)
+        draw, scale = Random(f"{self._seed}/{document}").random, 1 / log1p(-self._dropout)
+        return (int(log(1 - draw()) * scale) for _ in repeat(None))
+
+    def _merge_short(self, key: tuple) -> tuple[bytes, int]:
+        """What ``_merge`` returns, for a ``key`` of the word and its skips.
+
+        Faster on short words, but its time grows with the square of the length.
+        """
+        symbols, skips, rank = list(key[0]), key[1:], self._ranks.get
+        waiting = [*map(rank, map(str.__add__, symbols, symbols[1:]), repeat(inf)), inf]
+        tried = 0
+        while (best := min(waiting)) < inf:
+            left = waiting.index(best)
+            tried += 1
+            if tried - 1 in skips:
+                waiting[left] = inf
+                continue
+            merged = symbols[left] = symbols[left] + symbols.pop(left + 1)
+            del waiting[left]
+            waiting[left] = rank(merged + symbols[left + 1], inf) if left + 1 < len(symbols) else inf
+            if left:
+                waiting[left - 1] = rank(symbols[left - 1] + merged, inf)
+        return self._symbol_ids(symbols), tried
+
+    def _merge(self, word: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """The ids of ``word`` when the candidate merges numbered in ``skips`` are skipped, and how many candidates it had."""
         symbols, ranks = list(word), self._ranks
-        key = int.from_bytes(blake2b(word.encode(), digest_size=8, key=b"%d/%d" % (self._seed, variant)).digest(), "little") if self._limit else 0
+        tried, skip = -1, next(skips, -1)
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ranks]
         heapify(agenda)
@@ -62,7 +97,9 @@ class MergeEncoder:
             right = after[left]
             if right >= len(symbols) or symbols[left] is None or symbols[left] + symbols[right] != merged:
                 continue
-            if self._limit and ((key ^ (left << 8 | len(merged))) * _SPREAD & _MASK) < self._limit:
+            tried += 1
+            if tried == skip:
+                skip = next(skips, -1)
                 continue
             symbols[left], symbols[right] = merged, None
             after[left] = after[right]
@@ -75,15 +112,37 @@ class MergeEncoder:
                 pair = symbols[before[left]] + merged
                 if pair in ranks:
                     heappush(agenda, (ranks[pair], before[left], pair))
-        ids = []
-        for symbol in filter(None, symbols):
-            known = self._ids.get(symbol)
-            ids.extend([known] if known is not None else [self._byte_ids[byte] for byte in symbol.encode()])
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str, variant: int = 0) -> bytes:
-        """Piece ids of ``text`` as little-endian unsigned 32-bit integers; an empty text has none."""
-        return b"".join(map(self._words[variant % VARIANTS].__getitem__, _WORDS.findall(" " + text))) if text else b""
+        return self._symbol_ids(filter(None, symbols)), tried + 1
+
+    def _symbol_ids(self, symbols: Iterable[str]) -> bytes:
+        """The packed ids of ``symbols``; one that is no piece becomes its UTF-8 bytes."""
+        known = self._packed.get
+        return b"".join([known(symbol) or pack(f"<{len(symbol.encode())}I", *map(self._byte_ids.__getitem__, symbol.encode()))
+                         for symbol in symbols])
+
+    def encode(self, text: str, document: int = 0) -> bytes:
+        """Piece ids of ``text`` as little-endian unsigned 32-bit integers; an empty text has none.
+
+        ``document`` is a number that tells the text from others, so that each has its own draws.
+        """
+        if not text:
+            return b""
+        gaps, found = self._gaps(document), []
+        skip = next(gaps)
+        for word in _WORDS.findall(" " + text):
+            if len(word) > LONGEST_KEPT:
+                ids, _ = self._merge(word, accumulate(gaps, lambda last, gap: last + 1 + gap, initial=skip))
+                skip = next(gaps)
+            else:
+                ids, tried = self._words[word]
+                key = (word,)
+                while skip < tried:
+                    key += (skip,)
+                    skip += 1 + next(gaps)
+                    ids, tried = self._varied[key]
+                skip -= tried
+            found.append(ids)
+        return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``: the pieces' bytes without the space that encoding put in front."""
@@ -99,7 +158,7 @@ def merge_encoder(model: str, dropout: float, seed: int) -> MergeEncoder:
 def encode_documents(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """Encode every row of ``docs`` (doc_id, text) and decode it again.
 
-    The document's id chooses its variant. A null text counts as empty and has no
+    The document's id chooses its draws. A null text counts as empty and has no
     pieces. Returns doc_id, ids (little-endian unsigned 32-bit), n_pieces,
     lossless (the decoded text equals the text).
     """
@@ -109,12 +168,12 @@ def encode_documents(docs: DataFrame, model: str, dropout: float = DROPOUT, seed
             for first in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(first, 1_000)
                 texts = [text or "" for text in batch.column("text").to_pylist()]
-                ids = [encoder.encode(text, variant) for text, variant in zip(texts, batch.column("variant").to_pylist())]
+                ids = [encoder.encode(text, document) for text, document in zip(texts, batch.column("document").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(own) // 4 for own in ids], pa.int64()),
                      pa.array([encoder.decode(own) == text for own, text in zip(ids, texts)], pa.bool_())],
                     ["doc_id", "ids", "n_pieces", "lossless"])
 
-    variant = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(VARIANTS)).cast("int").alias("variant")
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), variant, F.col("text").cast("string").alias("text"))
+    document = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("document")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), document, F.col("text").cast("string").alias("text"))
             .mapInArrow(encode, "doc_id long, ids binary, n_pieces long, lossless boolean"))

@@ -110,6 +110,27 @@ def test_merge_dropout_varies_and_decodes(spark, odd_docs, tokenizers_dir):
     assert {r.n_pieces for r in rows if r.doc_id in (0, 1)} == {0}
 
 
+def test_every_occurrence_of_a_word_has_its_own_dropout(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
+    encoder, word = merge_dropout.MergeEncoder(path), " between"
+    plain, _ = encoder._words[word]
+    dropped = np.random.default_rng(3).random((4_000, 40)) < merge_dropout.DROPOUT
+    expected = np.mean([encoder._merge(word, iter(np.flatnonzero(row).tolist()))[0] == plain for row in dropped])
+    newline = encoder._words["\n"][0]
+    documents = [encoder.encode("\n".join(["", *[word] * 200, ""]), document) for document in range(20)]
+    found = [part for ids in documents for part in ids.split(newline)[1:-1]]
+    assert len(found) == 4_000 and len(set(documents)) == 20
+    assert len(set(found[:200])) > 3 and len(set(found)) > 5
+    assert abs(found.count(plain) / len(found) - expected) < 0.04
+
+
+def test_short_and_long_words_merge_alike(texts, tokenizers_dir):
+    encoder = merge_dropout.MergeEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    for text in filter(None, texts[:50] + ODD_TEXTS):
+        for skips in ((), (0,), (1, 2, 6), (0, 3, 9, 10)):
+            assert encoder._merge_short((text[:60], *skips)) == encoder._merge(text[:60], iter(skips))
+
+
 def test_token_counts_equal_a_unigram_tokenizer(odd_docs, texts, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
     pieces = token_counts.vocabulary(path)
