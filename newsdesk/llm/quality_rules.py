@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from newsdesk.llm.ngrams import features, mean_weight, text_blocks
 
 BUCKETS = 1 << 16
-MAX_TRUSTED = 50_000
 PSEUDO_COUNT = 50.0
 THRESHOLD = -0.14
 MIN_WORDS = 50
@@ -51,38 +50,32 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def corpus_ratio(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
-    """Log ratio of each n-gram bucket: trusted documents against all of ``docs``.
-
-    The corpus side counts every document. The trusted side counts the
-    documents of ``docs`` listed in ``trusted.doc_id``, at most ``max_trusted``
-    of them, picked by a hash of the id, so the id list stays small enough to
-    broadcast. Each bucket gets ``PSEUDO_COUNT`` extra occurrences on both
-    sides, which keeps rare n-grams near a ratio of zero.
-    """
-    ids = (trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
-    marked = (docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("trusted_id"), "left")
-              .select("text", F.col("trusted_id").isNotNull().alias("trusted")))
-
+def bucket_counts(docs: DataFrame) -> np.ndarray:
+    """Occurrences of each n-gram bucket in the texts of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            flags, first = np.asarray(batch.column("trusted").to_pylist(), bool), 0
             for data, offsets in text_blocks(batch.column("text")):
-                owner, bucket = features(data, offsets, BUCKETS)
-                corpus += np.bincount(bucket, minlength=BUCKETS)
-                target += np.bincount(bucket[flags[first + owner]], minlength=BUCKETS)
-                first += len(offsets) - 1
-        seen = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(corpus[seen]), pa.array(target[seen])],
-                                         ["bucket", "corpus", "target"])
-
-    counted = (marked.mapInArrow(count, "bucket long, corpus long, target long")
-               .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, in_corpus, in_target in counted:
-        corpus[bucket], target[bucket] = in_corpus, in_target
+                counts += np.bincount(features(data, offsets, BUCKETS)[1], minlength=BUCKETS)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+
+    counts = np.zeros(BUCKETS)
+    for bucket, n in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return counts
+
+
+def corpus_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Log ratio of each n-gram bucket: trusted documents against all of ``docs``.
+
+    The corpus side counts every document, the trusted side every document of
+    ``docs`` listed in ``trusted.doc_id``. The list may be of any size, so Spark
+    chooses how to join it. Each bucket gets ``PSEUDO_COUNT`` extra occurrences
+    on both sides, which keeps rare n-grams near a ratio of zero.
+    """
+    corpus = bucket_counts(docs)
+    target = bucket_counts(docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi"))
     expected = corpus * (target.sum() / max(corpus.sum(), 1))
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT)).astype(np.float32)
 

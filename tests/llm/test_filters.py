@@ -58,6 +58,18 @@ def test_models_take_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert no_docs.select(quality_rules.judge(F.col("text"), ratio)).count() == 0
 
 
+def test_ratio_counts_every_trusted_document(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id % 7, ' tail') AS text")
+    trusted = docs.where("doc_id % 7 < 3").selectExpr("doc_id").union(docs.where("doc_id >= 7000").select("doc_id"))
+    listed = docs.where("doc_id % 7 < 3 OR doc_id >= 7000")
+    corpus, target = (quality_rules.bucket_counts(d) for d in (docs, listed))
+    pseudo = quality_rules.PSEUDO_COUNT
+    expected = np.log((target + pseudo) / (corpus * target.sum() / corpus.sum() + pseudo))
+    one = char_ngrams(np.frombuffer(b"ail", np.uint8), np.array([0, 3]), 3, quality_rules.BUCKETS)[1][0]
+    assert target[one] == listed.count() > 50_000
+    assert np.allclose(quality_rules.corpus_ratio(docs, trusted), expected, atol=1e-6)
+
+
 def test_features_stay_inside_their_text():
     data, offsets = np.frombuffer(b"ab cdab", np.uint8), np.array([0, 5, 5, 7])
     assert char_ngrams(data, offsets, 3, 1 << 16)[0].tolist() == [0, 0, 0]
