@@ -79,9 +79,10 @@ def varied_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every document's tokens under a unigram vocabulary."""
-    count = token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
-    return table(spark, data_dir, "documents").select("doc_id", count.alias("n_tokens"))
+    """Count every document's tokens under a unigram vocabulary whose scores are learnt from all documents."""
+    docs, model = table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    count = token_counts.token_count(F.col("text"), model, token_counts.learn_scores(docs, model))
+    return docs.select("doc_id", count.alias("n_tokens"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ piece that starts first wins, and an unknown character, which costs
 ``UNKNOWN_PENALTY`` more than the worst piece, only counts where no piece covers
 that character alone. Unknown characters count as their UTF-8 bytes.
 
+A byte-pair file ranks its pieces by merge order, which says nothing about how
+likely they are. The scores are therefore learnt: the logarithm of each piece's
+share of all pieces in the documents, as the file's own tokenizer cuts them.
+
 Pieces hold a space only at their start, so scores add up word by word and a
 repeated word's count is looked up.
 """
@@ -16,10 +20,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -30,10 +36,32 @@ SPACE = "▁"
 _WORDS = re.compile(r"[ ▁]+[^ ▁\n]*|[^ ▁\n]+|\n")
 
 
-def vocabulary(model: str) -> list[tuple[str, float]]:
-    """The text pieces of a SentencePiece file and their scores, without control, unknown and byte pieces."""
+def learn_scores(docs: DataFrame, model: str) -> np.ndarray:
+    """Log probability of every piece of a SentencePiece file, from its occurrences in all texts of ``docs``.
+
+    Each piece gets one extra occurrence, so none is impossible. Scores are
+    rounded to a binary fraction, which keeps their sums exact in any order.
+    """
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = SentencePieceProcessor(model_file=model)
+        counts = np.zeros(pieces.vocab_size(), np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 100):
+                texts = filter(None, batch.column("text").slice(first, 100).to_pylist())
+                counts += np.bincount(np.fromiter(chain.from_iterable(map(pieces.encode, texts)), np.int64), minlength=len(counts))
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
+
+    counts = np.ones(SentencePieceProcessor(model_file=model).vocab_size())
+    for piece, n in docs.select("text").mapInArrow(occurrences, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+        counts[piece] += n
+    return np.round(np.log(counts / counts.sum()) * (1 << 20)) / (1 << 20)
+
+
+def vocabulary(model: str, scores: np.ndarray) -> list[tuple[str, float]]:
+    """The text pieces of a SentencePiece file with their ``scores``, without control, unknown and byte pieces."""
     pieces = SentencePieceProcessor(model_file=model)
-    return [(pieces.id_to_piece(i), pieces.get_score(i)) for i in range(pieces.vocab_size())
+    return [(pieces.id_to_piece(i), float(scores[i])) for i in range(pieces.vocab_size())
             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
 
 
@@ -74,15 +102,17 @@ class Counter:
 
 
 @lru_cache(maxsize=2)
-def counter(model: str) -> Counter:
-    """One counter for each file and Python worker."""
-    return Counter(vocabulary(model))
+def counter(model: str, scores: bytes) -> Counter:
+    """One counter for each vocabulary and Python worker."""
+    return Counter(vocabulary(model, np.frombuffer(scores)))
+
 
+def token_count(text: Column, model: str, scores: np.ndarray) -> Column:
+    """Number of tokens of ``text`` under a SentencePiece file's pieces with ``scores``; null counts as empty."""
+    packed = scores.tobytes()
 
-def token_count(text: Column, model: str) -> Column:
-    """Number of tokens of ``text`` under the vocabulary of a SentencePiece file; null counts as empty."""
     def counted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = counter(model).count
+        count = counter(model, packed).count
         for texts in columns:
             yield pa.array([count(own.as_py() or "") for own in texts], pa.int64())
 

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from newsdesk.llm import merge_dropout, packing, token_counts, token_files
+from newsdesk.llm.queries import document_token_counts
 from newsdesk.llm.wavelet import WaveletMatrix
 from newsdesk.llm.word_cache import Encoder, WordCache
 from odd_texts import ODD_TEXTS, PUNCTUATED_TEXTS
@@ -131,9 +132,10 @@ def test_short_and_long_words_merge_alike(texts, tokenizers_dir):
             assert encoder._merge_short((text[:60], *skips)) == encoder._merge(text[:60], iter(skips))
 
 
-def test_token_counts_equal_a_unigram_tokenizer(odd_docs, texts, tokenizers_dir):
+def test_token_counts_equal_a_unigram_tokenizer(spark, odd_docs, texts, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
-    pieces = token_counts.vocabulary(path)
+    scores = token_counts.learn_scores(spark.createDataFrame([(text,) for text in texts], "text string"), path)
+    pieces = token_counts.vocabulary(path, scores)
     worst = min(score for _, score in pieces)
     library = Tokenizer(models.Unigram([("<unk>", worst), *pieces], unk_id=0, byte_fallback=False))
     counter = token_counts.Counter(pieces)
@@ -141,10 +143,17 @@ def test_token_counts_equal_a_unigram_tokenizer(odd_docs, texts, tokenizers_dir)
         tokens = library.encode(" ".join(["", text]).replace(" ", token_counts.SPACE), add_special_tokens=False)
         expected = sum(len(token.encode()) if i == 0 else 1 for i, token in zip(tokens.ids, tokens.tokens))
         assert counter.count(text) == expected
-    counts = odd_docs.select("doc_id", token_counts.token_count(F.col("text"), path).alias("n")).collect()
+    counts = odd_docs.select("doc_id", token_counts.token_count(F.col("text"), path, scores).alias("n")).collect()
     assert {r.n for r in counts if r.doc_id in (0, 1)} == {0} and len(counts) == odd_docs.count()
 
 
+def test_token_counts_are_near_those_of_the_shipped_tokenizer(spark, sf001, tokenizers_dir):
+    library = SentencePieceProcessor(model_file=os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    counted = sum(r.n_tokens for r in document_token_counts(spark, sf001).collect())
+    shipped = sum(len(library.encode(r.text or "")) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect())
+    assert abs(counted / shipped - 1) < 0.05, counted / shipped
+
+
 def test_token_count_ties_prefer_the_longest_last_piece():
     # Both "ab|c" and "a|bc" score -3, and so does "abc" as one piece when listed.
     pieces = [("a", -1.0), ("b", -1.0), ("c", -1.0), ("ab", -2.0), ("bc", -2.0)]
