@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm import (chunk_dedup, html_extraction, merge_dropout, packing, quality_classifier, quality_rules,
-                          simhash_dedup, token_counts, token_files)
+from newsdesk.llm import (centroid_clustering, chunk_dedup, html_extraction, merge_dropout, packing, periodic_runs, quality_classifier,
+                          quality_rules, simhash_dedup, token_counts, token_files, top_k_search)
 from newsdesk.sources.tables import shared_root
 
 
@@ -88,3 +88,24 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return html_extraction.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids in ten rounds of exact integer arithmetic."""
+    return centroid_clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    return top_k_search.highest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every row of ``docs``: how many periodic runs its text has, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("back"), (-run["period"]).alias("brief"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), "longest.length",
+        (-F.col("longest.brief")).alias("period"), F.floor(1000 * F.col("longest.length") / -F.col("longest.brief")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
