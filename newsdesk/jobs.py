@@ -29,8 +29,8 @@ from newsdesk.functions.dates import as_date
 from newsdesk.operators import classify
 from newsdesk.operators.dictionary import item_dictionary as build_item_dictionary
 from newsdesk.operators.dictionary import video_dictionary as build_video_dictionary
-from newsdesk.operators.extract import app_screen_views, content_views, web_page_views
-from newsdesk.plans import accuracy, audits, marts, metrics, readership, reports
+from newsdesk.operators.extract import app_screen_views, content_views, video_plays, web_page_views
+from newsdesk.plans import accuracy, affinity, audits, journeys, marts, metrics, peaks, readership, reports, summaries
 from newsdesk.plans.content import classified_views, content_fact
 from newsdesk.plans.video import windowed_plays
 from newsdesk.sources import export, schemas
@@ -704,6 +704,17 @@ def article_life_span(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return readership.article_life_span(views, _articles(spark, data_dir))
 
 
+def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events of the export with a valid event date."""
+    events = _events(spark, data_dir)
+    return (events if "event_day" in events.columns else events.withColumn("event_day", event_day())).where("event_day IS NOT NULL")
+
+
+def also_read_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every article, the articles that most share its readers, on all platforms and days."""
+    return affinity.related_articles(affinity.article_readers(content_views(_dated_events(spark, data_dir))), k)
+
+
 def session_landing_pages(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Where web sessions begin, how many end after one view, and how long they are."""
     return readership.session_landing_pages(_complete_days_views(spark, data_dir, run_date(spark, data_dir, as_of)))
@@ -730,3 +741,39 @@ def staff_output_from_catalog(spark: SparkSession, data_dir: str, as_of=None) ->
     t = run_date(spark, data_dir, as_of)
     wh, period = warehouse(spark, data_dir), dates.this_month(t)
     return audits.staff_output(_articles(spark, data_dir), _complete_days_views(spark, data_dir, t), wh.authors(), wh.editors(), period, period.days)
+
+
+def section_audience_overlap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How many readers each pair of sections shared last week and last month, from sketches stored per day."""
+    t = run_date(spark, data_dir, as_of)
+    stored = inputs(spark, data_dir).daily_table("section_readers", summaries.SECTION_READERS, summaries.section_readers, t - dt.timedelta(days=1))
+    return summaries.section_overlap(stored, {"last_week": dates.last_week(t), "last_month": dates.last_month(t)})
+
+
+def session_length_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Typical and long reading times of web sessions per week and month, from sketches stored per landing date."""
+    t = run_date(spark, data_dir, as_of)
+    stored = inputs(spark, data_dir).whole_table("session_lengths", summaries.SESSION_LENGTHS, summaries.session_lengths, t - dt.timedelta(days=1))
+    return summaries.length_quantiles(stored)
+
+
+def video_play_source_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video: the pages that its viewers opened last before they played it."""
+    events = _dated_events(spark, data_dir)
+    return journeys.video_sources(video_plays(events), content_views(events))
+
+
+def item_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every headline an article has carried, when it was valid, and the views it got on all platforms."""
+    return journeys.title_history(content_views(_dated_events(spark, data_dir)))
+
+
+def reading_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which two or three sections readers visit one after another on a day."""
+    return journeys.reading_paths(content_views(_dated_events(spark, data_dir)))
+
+
+def unusual_section_days(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every section's views per complete day against the same weekday of the eight weeks before."""
+    mart, t = _content_mart(spark, data_dir, as_of)
+    return peaks.unusual_days(mart, t - dt.timedelta(days=1))

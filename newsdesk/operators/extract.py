@@ -153,6 +153,7 @@ def content_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: str
                 web_only(F.col("traffic_source.medium")).alias("traffic_medium"),
                 F.col("device.category").alias("device_category"),
                 F.col("device.operating_system").alias("device_os"),
+                param_int("engagement_time_msec").alias("engagement_time_msec"),
                 web_only(page_location()).alias("page_location"),
                 web_only(param_string("CategoryName")).alias("CategoryName"),
                 web_only(param_string("item_title")).alias("item_title"),

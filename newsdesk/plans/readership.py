@@ -41,16 +41,22 @@ def article_life_span(views: DataFrame, articles: DataFrame) -> DataFrame:
         F.max("event_date").alias("last_view_date"))
 
 
-def session_landing_pages(views: DataFrame) -> DataFrame:
-    """Web sessions by the date, page type and traffic source of their first view.
+def web_sessions(views: DataFrame) -> DataFrame:
+    """One row per web session: where it began (``LANDING``), its views and its reading time in milliseconds.
 
     A session is a user with a session id; other users may share the id. Views
-    at the same moment are ordered by date, page type, source and medium.
+    at the same moment are ordered by date, page type, source and medium. The
+    time is NULL if no view of the session reports any.
     """
     first = F.min(F.struct("event_timestamp", F.col("event_date").alias(LANDING[0]), event_page_type().alias(LANDING[1]), *LANDING[2:]))
-    sessions = (with_reader(views).where((F.col("platform") == PLATFORM_WEB) & F.col("ga_session_id").isNotNull())
-                .groupBy("user_pseudo_id", "ga_session_id").agg(first.alias("first"), F.count("*").alias("views")))
-    return (sessions.select("views", *[F.col(f"first.{name}") for name in LANDING]).groupBy(*LANDING)
+    return (with_reader(views).where((F.col("platform") == PLATFORM_WEB) & F.col("ga_session_id").isNotNull())
+            .groupBy("user_pseudo_id", "ga_session_id").agg(first.alias("first"), F.count("*").alias("views"), F.sum("engagement_time_msec").alias("msec"))
+            .select(*[F.col(f"first.{name}") for name in LANDING], "views", "msec"))
+
+
+def session_landing_pages(views: DataFrame) -> DataFrame:
+    """Web sessions by the date, page type and traffic source of their first view."""
+    return (web_sessions(views).groupBy(*LANDING)
             .agg(F.count("*").alias("sessions"), F.count_if(F.col("views") == 1).alias("one_view_sessions"), F.sum("views").alias("total_views"))
             .withColumn("views_per_session", F.col("total_views") / F.col("sessions")))
 

@@ -29,17 +29,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsdesk.config import DEFAULT, V1, V2, FactVersion, SiteConfig
 from newsdesk.functions.dates import as_date, refresh_window, retention_cutoff
+from newsdesk.operators.extract import content_views
 from newsdesk.plans.content import aggregate_views, fact_from_groups
 from newsdesk.plans.marts import content_mart, video_mart
 from newsdesk.plans.video import aggregate_plays, fact_from_plays
 from newsdesk.sources import schemas
-from newsdesk.sources.raw_events import event_day, read_raw_events
+from newsdesk.sources.raw_events import event_day, read_raw_events, window_events
 from newsdesk.sources.rosters import load_authors, load_editors
 from newsdesk.sources.landing import LANDED, land_raw_events
 from newsdesk.sources.tables import TableStore, files_state
@@ -194,6 +197,36 @@ class Warehouse:
             rows = rows.unionByName(again.where(day.between(F.lit(cutoff), F.lit(expired))))
         return rows.unionByName(self._rows(kind, a, a)[1])
 
+    # -- summaries -------------------------------------------------------------
+    def daily_table(self, table: str, schema: T.StructType, rows: Callable[[DataFrame], DataFrame], last) -> DataFrame:
+        """A stored table that ``rows`` makes from the counted content views of each day, up to the day ``last``.
+
+        Only days that are new or changed since are computed.
+        """
+        self.store.ensure(table, schema)
+        (first, _), last = self.event_span(), as_date(last)
+        done = self.store.finished_runs(table)
+        missing = [day for day in (first + dt.timedelta(days=k) for k in range((last - first).days + 1)) if day not in done]
+        if missing:
+            views = content_views(window_events(self.events(), missing[0], missing[-1]), self.cfg)
+            self.store.replace_dates(table, rows(views), missing[0], missing[-1])
+            self.store.record_runs(table, missing[0], missing[-1])
+        return self.store.read(table).where(F.col("event_date") <= F.lit(last))
+
+    def whole_table(self, table: str, schema: T.StructType, rows: Callable[[DataFrame], DataFrame], last) -> DataFrame:
+        """A stored table that ``rows`` makes from all counted content views up to the day ``last``.
+
+        It is for rows that later days can still change, so a new or changed day makes the table anew.
+        """
+        self.store.ensure(table, schema)
+        last = as_date(last)
+        if self.store.last_run(table) != last:
+            views = content_views(window_events(self.events(), self.event_span()[0], last), self.cfg)
+            self.store.overwrite(table, rows(views))
+            self.store.redo_all(table)
+            self.store.record_run(table, last)
+        return self.store.read(table)
+
     # -- marts ---------------------------------------------------------------
     def _content_mart_rows(self, fact: DataFrame) -> DataFrame:
         return content_mart(fact, self.authors(), self.editors(), self.cfg)
