@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 
 # Raise this when a rule in the code changes what a stored table holds: tables
 # made under older rules are then no longer used.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 PLATFORM_WEB = "Web"
 PLATFORM_MAIN_APP = "Main_App"

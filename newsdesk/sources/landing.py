@@ -7,16 +7,20 @@ order and text kept), partitioned by ``property`` and ``event_day``, and
 repeated rows are kept since nothing downstream deduplicates events.
 
 Landing is incremental. A file table holds, per landed file, property and day,
-the number of rows and a sum of row hashes. Only new or changed files are
-hashed, and only partitions whose sums over all files differ from the landed
-ones are written again. A new day costs that day; rewriting the same events
-into other files costs nothing but the hashing. A store holds one export.
+the number of rows and a sum of row hashes. Two narrow columns tell which days a
+new file holds. Partitions that are not stored yet are landed in one pass over the
+new files, which also keeps each row's hash and file beside it; their sums are
+then read from those two columns. Only rows of partitions that are already stored
+are hashed first, and such a partition is written again only if its sums over all
+files differ from the landed ones. Rewriting the same events into other files
+costs nothing but the hashing. A store holds one export.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,8 @@ from newsdesk.sources.tables import TableStore
 LANDED = "raw_events"
 QUARANTINE = "raw_events_quarantine"
 QUARANTINE_SCHEMA = T.StructType(list(schemas.RAW_EVENTS.fields) + [T.StructField("reason", T.StringType())])
+#: What a landed row keeps beside the event: its file and its hash.
+ORIGIN = schemas.columns("source_file STRING, row_hash BIGINT")
 FILES = "landed_files"
 FILE_KEYS = ["path", "modified", "size"]
 FILES_SCHEMA = T.StructType(
@@ -49,12 +55,24 @@ def _file_columns() -> list[F.Column]:
             F.col("_metadata.file_size").alias("size")]
 
 
-def _contents(events: DataFrame) -> DataFrame:
-    """Row count and summed row hashes per file, property and day."""
-    row_hash = F.xxhash64(*schemas.RAW_EVENTS.fieldNames()).cast("decimal(20,0)")
-    return (events.select(*_file_columns(), "property", event_day().alias("event_day"), row_hash.alias("digest"))
-            .groupBy(*FILE_KEYS, "property", "event_day")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("digest").cast("decimal(38,0)").alias("digest")))
+def _row_hash() -> F.Column:
+    return F.xxhash64(*schemas.RAW_EVENTS.fieldNames())
+
+
+def _contents(rows: DataFrame) -> DataFrame:
+    """Row count and summed row hashes (``row_hash``) per file, property and day."""
+    return (rows.groupBy(*FILE_KEYS, "property", "event_day")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.col("row_hash").cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")))
+
+
+def _in(partitions: list[tuple[str | None, dt.date | None]]) -> F.Column:
+    """Whether a row's event date and property name one of the partitions; a missing one stands for all bad rows."""
+    found = F.lit(False)
+    for prop in sorted({prop for prop, day in partitions if prop is not None and day is not None}):
+        found = found | ((F.col("property") == prop) & F.col("event_date").isin([shard_suffix(day) for own, day in partitions if own == prop and day is not None]))
+    if any(prop is None or day is None for prop, day in partitions):
+        found = found | rejection_reason().isNotNull()
+    return F.coalesce(found, F.lit(False))
 
 
 def _differences(before: DataFrame, after: DataFrame) -> list[tuple[str | None, dt.date | None, int]]:
@@ -67,37 +85,56 @@ def _differences(before: DataFrame, after: DataFrame) -> list[tuple[str | None,
     return [tuple(r) for r in sums.where("rows != 0 OR digest != 0").select("property", "event_day", "now").collect()]
 
 
+def landed_events(store: TableStore) -> DataFrame:
+    """The landed events, as they came and with their ``event_day``."""
+    return store.read(LANDED).select(*schemas.LANDED_EVENTS.fieldNames())
+
+
 def land_raw_events(spark: SparkSession, source_path: str, store: TableStore,
                     before_write: Callable[[dt.date], None] | None = None) -> DataFrame:
-    """Bring the landed copy of the export at ``source_path`` up to date; returns the landed table.
+    """Bring the landed copy of the export at ``source_path`` up to date; returns the landed events.
 
     ``before_write`` is told the first day that is about to change. The file
     table is written last, so landing again after a stop repeats what was left.
     """
-    store.ensure(LANDED, schemas.LANDED_EVENTS, partition_by=("property", "event_day"))
+    store.ensure(LANDED, T.StructType(schemas.LANDED_EVENTS.fields + ORIGIN.fields), partition_by=("property", "event_day"))
     store.ensure(QUARANTINE, QUARANTINE_SCHEMA, partition_by=())
     store.ensure(FILES, FILES_SCHEMA, partition_by=())
-    landed = store.read(LANDED)
     known = store.read(FILES)
     found = spark.read.format("binaryFile").load(source_path).select(F.col("path").alias("location"), *_file_columns())
     new = [r[0] for r in found.join(known, FILE_KEYS, "left_anti").select("location").collect()]
     if not new and known.join(found, FILE_KEYS, "left_anti").isEmpty():
-        return landed
-    contents = known.join(found, FILE_KEYS, "left_semi")
+        return landed_events(store)
+    contents, fresh = known.join(found, FILE_KEYS, "left_semi"), []
     if new:
-        contents = contents.unionByName(_contents(spark.read.schema(schemas.RAW_EVENTS).parquet(*new)))
+        arrived = spark.read.schema(schemas.RAW_EVENTS).parquet(*new)
+        stored = {tuple(r) for r in known.select("property", "event_day").distinct().collect()}
+        held = [tuple(r) for r in arrived.select("property", event_day().alias("event_day")).distinct().collect()]
+        fresh = [part for part in held if None not in part and part not in stored]
+        again = [part for part in held if part not in fresh]
+        if again:
+            contents = contents.unionByName(_contents(arrived.where(_in(again)).select(
+                *_file_columns(), "property", event_day().alias("event_day"), _row_hash().alias("row_hash"))))
     contents = contents.checkpoint()
     changed = _differences(known, contents)
-    days = sorted({day for prop, day, _ in changed if prop is not None and day is not None})
-    raw = read_raw_events(spark, source_path)
-    if days:
+    rewritten = [(prop, day) for prop, day, _ in changed if prop is not None and day is not None]
+    if fresh or rewritten:
         if before_write:
-            before_write(days[0])
-        good = raw.where(F.col("property").isNotNull() & F.col("event_date").isin([shard_suffix(d) for d in days]))
-        store.overwrite_partitions(LANDED, good.withColumn("event_day", event_day()))
-        store.clear_partitions(LANDED, [{"property": prop, "event_day": day} for prop, day, rows in changed
-                                        if prop is not None and day is not None and not rows])
+            before_write(min(day for _, day in fresh + rewritten))
+        sources = [(arrived, fresh)] if fresh else []
+        if rewritten:
+            sources.append((read_raw_events(spark, source_path), rewritten))
+        rows = [source.where(_in(partitions)).select(*schemas.RAW_EVENTS.fieldNames(), event_day().alias("event_day"),
+                                                     F.col("_metadata.file_path").alias("source_file"), _row_hash().alias("row_hash"))
+                for source, partitions in sources]
+        store.overwrite_partitions(LANDED, reduce(DataFrame.unionByName, rows))
+        store.clear_partitions(LANDED, [{"property": prop, "event_day": day} for prop, day, left in changed
+                                        if prop is not None and day is not None and not left])
     if any(prop is None or day is None for prop, day, _ in changed):
+        raw = read_raw_events(spark, source_path)
         store.overwrite(QUARANTINE, raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()))
-    store.overwrite(FILES, contents)
-    return store.read(LANDED)
+    if fresh:
+        kept = store.read(LANDED).where(_in(fresh) & F.col("event_day").isin(sorted({day for _, day in fresh})))
+        contents = contents.unionByName(_contents(kept.join(found.drop("location"), kept["source_file"] == found["path"])))
+    store.overwrite(FILES, contents.checkpoint())
+    return landed_events(store)

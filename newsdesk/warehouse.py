@@ -44,7 +44,7 @@ from newsdesk.plans.video import aggregate_plays, fact_from_plays
 from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events, window_events
 from newsdesk.sources.rosters import load_authors, load_editors
-from newsdesk.sources.landing import LANDED, land_raw_events
+from newsdesk.sources.landing import FILES, LANDED, land_raw_events, landed_events
 from newsdesk.sources.tables import TableStore, files_state
 
 CONTENT_TABLES = {"v2": "content_daily", "v1": "content_daily_v1"}
@@ -73,20 +73,21 @@ class Warehouse:
     def events(self) -> DataFrame:
         """The events: the landed copy while it is up to date, else the export itself."""
         if self._landed_state is not None and self._landed_state == files_state(self.spark, self.events_path):
-            return self.store.read(LANDED)
+            return landed_events(self.store)
         return read_raw_events(self.spark, self.events_path)
 
-    def land(self) -> DataFrame:
+    def land(self, recount: bool = True) -> DataFrame:
         """Land what is new or changed in the export, partitioned by property and event day.
 
         Runs and backfill batches then read only the partitions of their dates,
-        instead of scanning the whole export each time.
+        instead of scanning the whole export each time. Without ``recount``,
+        late rows are landed but the runs of their days stay finished.
         """
         state = files_state(self.spark, self.events_path)
         if state != self._landed_state:
-            land_raw_events(self.spark, self.events_path, self.store, before_write=self.store.redo_from)
+            land_raw_events(self.spark, self.events_path, self.store, before_write=self.store.redo_from if recount else None)
             self._landed_state = state
-        return self.store.read(LANDED)
+        return landed_events(self.store)
 
     def authors(self) -> DataFrame:
         return load_authors(self.spark, self.authors_path)
@@ -320,6 +321,46 @@ class Warehouse:
         self.refresh_content_mart(a)
         self.refresh_video_mart(a)
 
+    # -- deliveries --------------------------------------------------------------
+    def take_delivery(self, as_of) -> None:
+        """Land what has arrived and bring facts and marts up to the run date ``as_of``, leaving older history as it is.
+
+        The first delivery builds both histories and marts. After each further
+        one only the morning sequences of the run dates since then are run, so
+        late rows count if a run's window still reaches their day, else they are
+        landed only. A stopped call is finished by calling it again.
+        """
+        a, one = as_date(as_of), dt.timedelta(days=1)
+        self.land(recount=False)
+        built = [self.store.last_run(mart) for mart in (CONTENT_MART, VIDEO_MART)]
+        if None in built:
+            for kind in ("v2", "video"):
+                self.backfill(kind, self.event_span()[0], a)
+            for mart in (CONTENT_MART, VIDEO_MART):
+                self._rebuild(mart, a)
+            return
+        for mart in (CONTENT_MART, VIDEO_MART):
+            self._mart_kind(mart)
+        day = min(built) + one
+        while day <= a:
+            self.refresh_chain(day)
+            day += one
+
+    def delivery_report(self) -> DataFrame:
+        """Per landed event day: its deliveries and rows, and what the facts and marts count of it.
+
+        A delivery is one file or folder inside the export's folder.
+        """
+        inside = F.substring_index("path", f"/{self.events_path.rstrip('/').rpartition('/')[2]}/", -1)
+        landed = (self.store.read(FILES).where("property IS NOT NULL AND event_day IS NOT NULL").groupBy("event_day")
+                  .agg(F.count_distinct(F.substring_index(inside, "/", 1)).cast("int").alias("deliveries"), F.sum("row_count").alias("landed_rows")))
+        for name, table, measure in (("content_views", self.fact("v2"), "total_views"), ("video_plays", self.fact("video"), "total_video_plays"),
+                                     ("content_mart_views", self.store.read(CONTENT_MART), "total_views"),
+                                     ("video_mart_plays", self.store.read(VIDEO_MART), "total_video_plays")):
+            counted = table.groupBy(F.col("event_date").alias("event_day")).agg(F.sum(measure).alias("_counted"))
+            landed = landed.join(counted, "event_day", "left").withColumn(name, F.coalesce("_counted", F.lit(0))).drop("_counted")
+        return landed.orderBy("event_day")
+
     def window_summary(self, as_of) -> DataFrame:
         """Rows and measure totals per table and window date, for checking a morning run."""
         first, last = refresh_window(as_date(as_of), self.cfg.lookback_days)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import jobs
 from newsdesk.functions import sketches
+from newsdesk.sources import landing
 from newsdesk.sources.landing import LANDED
 from newsdesk.sources.tables import TableStore
 from newsdesk.streaming import live
@@ -113,3 +114,51 @@ def test_registered_streams_continue_when_a_part_file_arrives(spark, export):
     expected = live.view_counts(jobs.inputs(spark, folder).events())
     assert result.count() == expected.count() > 0
     assert result.select(*expected.columns).exceptAll(expected).isEmpty()
+
+
+def test_a_new_file_is_read_in_full_once(spark, export, monkeypatch):
+    folder, arrive = export
+    jobs.land_raw_events(spark, folder)
+    plans = []
+    contents = landing._contents
+    monkeypatch.setattr(landing, "_contents", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or contents(rows))
+    arrive(21)
+    landed = jobs.land_raw_events(spark, folder)
+    assert landed.where("event_date = '20261221'").count() == spark.read.parquet(os.path.join(folder, "raw_events.parquet", "day-21.parquet")).count()
+    # The sums of a new day come from the hashes that were landed with it: no row is read and hashed again.
+    assert len(plans) == 1 and "xxhash64" not in plans[0]
+    shutil.copy(os.path.join(folder, "raw_events.parquet", "day-21.parquet"), os.path.join(folder, "raw_events.parquet", "again-21.parquet"))
+    jobs.land_raw_events(spark, folder)
+    assert len(plans) == 2 and "xxhash64" in plans[1]
+
+
+def test_a_delivery_leaves_older_history_and_survives_a_stop(spark, export, monkeypatch):
+    folder, arrive = export
+    wh = fresh(spark, folder, "stepwise")
+    wh.take_delivery("2026-12-20")
+    before = content(wh.fact("v2"))
+    old = os.path.join(folder, "raw_events.parquet", "day-13.parquet")
+    shutil.copy(old, old.replace("day-13", "late-13"))
+    recent = os.path.join(folder, "raw_events.parquet", "day-18.parquet")
+    shutil.copy(recent, recent.replace("day-18", "late-18"))
+    arrive(21)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "refresh_video_mart", stopped)
+        with pytest.raises(RuntimeError):
+            wh.take_delivery("2026-12-21")
+    again = fresh(spark, folder, "stepwise")
+    for _ in range(2):
+        again.take_delivery("2026-12-21")
+        report = {r.event_day.day: tuple(r)[1:] for r in again.delivery_report().collect()}
+    rows = {day: wh.events().where(f"event_date = '202612{day}'").count() for day in (13, 18, 21)}
+    counted = {day: again.fact("v2").where(F.col("event_date") == D(2026, 12, day)).agg(F.sum("total_views")).first()[0] for day in (13, 18)}
+    once = {day: sum(row[-2] for row in before if row[0] == D(2026, 12, day)) for day in (13, 18)}
+    assert [report[day][0] for day in (13, 18, 20, 21)] == [2, 2, 1, 1] and report[13][1] == rows[13]
+    assert counted[13] == once[13] == report[13][2] and counted[18] == 2 * once[18] == report[18][2]
+    assert [row for row in content(again.fact("v2")) if row[0] < D(2026, 12, 16)] == [row for row in before if row[0] < D(2026, 12, 16)]
+    both = [again.fact("video"), again.store.read("video_mart")]
+    assert len({df.agg(F.sum("total_video_plays")).first()[0] for df in both}) == 1

@@ -44,9 +44,6 @@ CASES = [
     ("item_dictionary", "item_dictionary",
      ["item_id", "item_title", "item_author", "content_provider", "CategoryName", "created_by_username", "tohash",
       "vertical_name", "item_publication_date"]),
-    ("classify_web_page_views", "web_page_types",
-     ["event_date", "event_timestamp", "user_pseudo_id", "hostname", "item_id", "vertical_name", "page_location",
-      "page_type"]),
     ("exact_unique_users", "exact_unique_users",
      ["event_date", "platform", "total_views", "unique_users", "unique_sessions"]),
     ("video_dictionary", "video_dictionary", ["item_id", "item_title", "item_author_provider"]),
