@@ -42,9 +42,9 @@ class WaveletMatrix:
             packed = np.packbits(ones)
             planes.append(packed)
             counts.append(_counts(packed))
-            front = now[~ones]
+            front = np.compress(~ones, now)
             zeros.append(len(front))
-            now = np.concatenate([front, now[ones]])
+            now = np.concatenate([front, np.compress(ones, now)])
         return cls(len(ids), zeros, planes, counts, extra)
 
     def _ones(self, level: int, end: int) -> int:
@@ -107,7 +107,7 @@ class WaveletMatrix:
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(self.planes[level], count=self.length).astype(bool)
             before = np.empty_like(now)
-            before[~ones], before[ones] = now[:self.zeros[level]], now[self.zeros[level]:]
+            before[np.flatnonzero(~ones)], before[np.flatnonzero(ones)] = now[:self.zeros[level]], now[self.zeros[level]:]
             now = before | ones.astype(now.dtype) << (len(self.zeros) - 1 - level)
         return now.astype(np.uint32)
 
@@ -134,12 +134,6 @@ class WaveletMatrix:
         return cls(header["length"], header["zeros"], planes, counts, extra)
 
 
-def stored_length(content: bytes) -> int:
-    """Number of ids in a file's bytes, read from its header alone."""
-    size, = struct.unpack_from("<Q", content, len(MAGIC))
-    return json.loads(zstandard.ZstdDecompressor().decompress(content[len(MAGIC) + 8:len(MAGIC) + 8 + size]))["length"]
-
-
 def _counts(packed: np.ndarray) -> np.ndarray:
     """Ones before each block, and one more entry for the end."""
     per_byte = np.bitwise_count(packed)
