@@ -40,6 +40,8 @@ def test_word_cache_forgets_only_old_words():
     cache = WordCache(lambda key: asked.append(key) or key * 2, limit=2)
     assert [cache[k] for k in (1, 2, 3, 2, 4, 5, 1)] == [2, 4, 6, 4, 8, 10, 2]
     assert asked == [1, 2, 3, 4, 5, 1]
+    assert cache.look_up([5, 9, 1, 8], lambda keys: asked.extend(keys) or [key * 2 for key in keys]) == [10, 18, 2, 16]
+    assert asked[6:] == [9, 8]
 
 
 def test_packing_cuts_the_line_without_gaps(odd_docs, tokenizers_dir):
@@ -72,6 +74,10 @@ def test_token_files_keep_order_and_ids(spark, odd_docs, no_docs, tokenizers_dir
             assert np.frombuffer(row.ids, "<u4").tolist() == [*direct_ids(path, ODD_TEXTS[row.doc_id]), 0]
 
 
+def test_s3_folders_are_named_as_arrow_does():
+    assert [token_files.arrow_address(f) for f in ("s3a://bucket/x", "s3://bucket/x", "file:///s3a://x")] == ["s3://bucket/x", "s3://bucket/x", "file:///s3a://x"]
+
+
 def test_token_files_of_an_empty_table(spark, no_docs, tokenizers_dir, scratch_dir):
     token_files.write_token_files(no_docs, f"file://{scratch_dir}/none", os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
     assert token_files.read_documents(spark, f"file://{scratch_dir}/none").count() == 0
@@ -132,6 +138,13 @@ def test_short_and_long_words_merge_alike(texts, tokenizers_dir):
             assert encoder._merge_short((text[:60], *skips)) == encoder._merge(text[:60], iter(skips))
 
 
+def test_words_merged_side_by_side_match_single_ones(texts, tokenizers_dir):
+    encoder = merge_dropout.MergeEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    words = sorted({f" {word}"[:40] for text in filter(None, texts + ODD_TEXTS) for word in text.split()})[::5]
+    cases = [(word, *skips) for word in words for skips in ((), (0,), (1, 2, 6), (0, 3, 9, 10))]
+    assert len(cases) > 5_000 and encoder._merge_many(cases) == list(map(encoder._merge_short, cases))
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark, odd_docs, texts, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
     scores = token_counts.learn_scores(spark.createDataFrame([(text,) for text in texts], "text string"), path)
