@@ -24,11 +24,11 @@ from newsdesk.llm.page_layouts import MAIN, training_pages
 TRAINING_PAGES = 500
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title svg iframe textarea select button object".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time u var wbr".split())
 CLOSED_BY_BLOCKS = frozenset(["p"])
 CLOSED_BY_LIKE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 TAG_GROUPS = ("article main", "nav menu", "header", "footer", "aside", "form fieldset label input", "div section", "p blockquote pre", "ul ol dl",
-              "li dt dd", "a", "h1", "h2 h3 h4 h5 h6", "table tbody thead tr td th", "html body")
+              "li dt dd", "a", "h1", "h2 h3 h4 h5 h6", "table tbody thead tr td th", "figure figcaption", "html body")
 TOKEN_GROUPS = ("article content post entry story text body main", "comment comments reply discussion responses disqus",
                 "nav navbar navigation menu breadcrumb breadcrumbs", "ad ads advert advertisement sponsored sponsor promo banner",
                 "cookie notice alert gdpr consent popup modal", "sidebar widget related recommended more",

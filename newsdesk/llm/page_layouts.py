@@ -26,7 +26,7 @@ class _Page:
         return " ".join(self.words(1, 14) for _ in range(self.random.randint(1, max(1, high // 12)))) if self.random.random() < 0.8 else self.words(1, low)
 
     def links(self, attributes: str = "") -> str:
-        items = "".join(f'<li><a href="/{k}">{self.words(1, 5)}</a></li>' for k in range(self.random.randint(2, 9)))
+        items = "".join(f'<li><a href="/{k}">{self.words(1, 5)}</a></li>' for k in range(self.random.choice([1, 1, 2, 3, 4, 5, 6, 8])))
         return f"<ul {attributes}>{items}</ul>"
 
     def boilerplate(self, tags: str, names: str, body: str) -> str:
@@ -52,11 +52,27 @@ class _Page:
         one = "".join(f'<div class="{self.random.choice(["comment", "reply", "comment-body"])}"><b>{self.words(1, 2)}</b><p>{self.prose()}</p></div>' for _ in range(self.random.randint(1, 5)))
         return self.boilerplate("div section", "comments discussion responses disqus", f"<h3>{self.words(1, 3)}</h3>{one}")
 
+    def figure(self) -> str:
+        caption = f"<figcaption {MAIN}>{self.words(1, 14)}</figcaption>"
+        return f'<figure {MAIN}><img src="/picture.jpg">{caption}</figure>'
+
+    def data_table(self) -> str:
+        columns = self.random.randint(2, 4)
+        rows = [[f"<{tag} {MAIN}>{self.words(1, 3)}</{tag}>" for _ in range(columns)] for tag in ["th", *["td"] * self.random.randint(1, 5)]]
+        return f"<table {MAIN}>" + "".join(f"<tr {MAIN}>{''.join(row)}</tr>" for row in rows) + "</table>"
+
+    def title(self) -> str:
+        title = f"<h1 {MAIN}>{self.words(2, 12)}</h1>"
+        if self.random.random() < 0.7:
+            return title
+        lead = f"<p {MAIN}>{self.words(3, 14)}</p>" if self.random.random() < 0.4 else ""
+        return f"<header {MAIN}>{title}{lead}</header>"
+
     def article(self) -> str:
-        body = [f"<h1 {MAIN}>{self.words(2, 12)}</h1>"] if self.random.random() < 0.9 else []
+        body = [self.title()] if self.random.random() < 0.9 else []
         for _ in range(self.random.randint(1, 14)):
             kind = self.random.random()
-            if kind < 0.75:
+            if kind < 0.72:
                 body.append(f"<p {MAIN}>{self.prose()}</p>")
             elif kind < 0.8:
                 body.append(f"<h2 {MAIN}>{self.words(1, 7)}</h2>")
@@ -64,8 +80,10 @@ class _Page:
                 body.append(self.links(MAIN).replace("<li", f"<li {MAIN}").replace("<a", f"<a {MAIN}"))
             elif kind < 0.88:
                 body.append(f"<blockquote {MAIN}><p {MAIN}>{self.prose()}</p></blockquote>")
-            elif kind < 0.92:
+            elif kind < 0.9:
                 body.append(f"<p {MAIN}><b {MAIN}>{self.prose()}<br>")
+            elif kind < 0.94:
+                body.append(self.random.choice([self.figure, self.data_table])())
             else:
                 body.append(self.noise())
         tag = self.random.choice(["article", "article", "main", "div", "section"])

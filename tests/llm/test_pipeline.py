@@ -46,6 +46,24 @@ def test_main_text_of_pages(spark):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == "" and got[4].n_chars > 249_000 and len(got) == 5
 
 
+SENTENCE = "The council met on Monday, and it agreed on a new plan for the harbour."
+LAYOUTS = [
+    (f'<nav><a href="/">Home</a></nav><article><header><h1>A new plan</h1></header><p>{SENTENCE}</p><p>{SENTENCE}</p></article>', f"A new plan {SENTENCE} {SENTENCE}"),
+    (f'<article><header><h1>A new plan</h1></header><p>{SENTENCE}</p></article>', f"A new plan {SENTENCE}"),
+    (f'<nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>Plan</h1><p>{SENTENCE}</p><figure><img src="a.jpg"><figcaption>The harbour in May</figcaption></figure>'
+     f'<p>{SENTENCE}</p></article><footer>All rights reserved</footer>', f"Plan {SENTENCE} The harbour in May {SENTENCE}"),
+    (f'<article><h1>Costs</h1><p>{SENTENCE}</p><table><tr><th>Year</th><th>Cost</th></tr><tr><td>2025</td><td>12</td></tr><tr><td>2026</td><td>15</td></tr></table>'
+     f'<p>{SENTENCE}</p></article><footer><p>Contact us</p></footer>', f"Costs {SENTENCE} Year Cost 2025 12 2026 15 {SENTENCE}"),
+    (f'<div class="menu"><a href="/">Home</a></div><article><h1>Plan</h1><p>The har<img src="dot.gif">bour. {SENTENCE}</p></article>', f"Plan The harbour. {SENTENCE}"),
+]
+
+
+def test_main_text_of_hand_written_layouts(spark):
+    rows = [(k, "u", f"<html><head><title>t</title></head><body>{body}</body></html>") for k, (body, _) in enumerate(LAYOUTS)]
+    got = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: text for k, (_, text) in enumerate(LAYOUTS)}
+
+
 def test_main_text_of_unseen_layouts():
     model, right = html_extraction.trained_model(), 0
     for seed in range(50_000, 50_200):
