@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.llm.ngrams import features, mean_weight, text_blocks
+from newsdesk.llm.url_filter import bloom_filter, probably_in
 
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 50.0
@@ -70,12 +71,16 @@ def corpus_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each n-gram bucket: trusted documents against all of ``docs``.
 
     The corpus side counts every document, the trusted side every document of
-    ``docs`` listed in ``trusted.doc_id``. The list may be of any size, so Spark
-    chooses how to join it. Each bucket gets ``PSEUDO_COUNT`` extra occurrences
-    on both sides, which keeps rare n-grams near a ratio of zero.
+    ``docs`` listed in ``trusted.doc_id``. The list may be of any size: a Bloom
+    filter of it drops most other documents where they are read, and an exact
+    join drops the rest, so few other texts are moved. Each bucket gets
+    ``PSEUDO_COUNT`` extra occurrences on both sides, which keeps rare n-grams
+    near a ratio of zero.
     """
     corpus = bucket_counts(docs)
-    target = bucket_counts(docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    listed = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
+    maybe = docs.select("doc_id", "text").where(probably_in(F.col("doc_id"), *bloom_filter(listed, "trusted_id")))
+    target = bucket_counts(maybe.join(listed.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
     expected = corpus * (target.sum() / max(corpus.sum(), 1))
     return np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT)).astype(np.float32)
 

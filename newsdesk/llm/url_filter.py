@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_URL = 16
-MAX_BLOCKS = 1 << 17
+MAX_BLOCKS = 1 << 21
 SALTS = 16
 
 
@@ -74,8 +74,9 @@ def _bits(key: Column) -> Column:
 def bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """A one-row table with the filter's blocks, and their number.
 
-    The number follows the list's length up to ``MAX_BLOCKS`` (1 MiB); for a
-    longer list more URLs pass to the exact join.
+    The number follows the list's length up to ``MAX_BLOCKS`` (16 MiB, for eight
+    million keys), since every task gets the filter; with a longer list more
+    keys pass that are not listed, about one in eight with thirty million.
     """
     blocks = min(MAX_BLOCKS, max(1, keys.count() * BITS_PER_URL // 64))
     words = keys.groupBy(_block(F.col(key), blocks).alias("block")).agg(F.bit_or(_bits(F.col(key))).alias("word"))
@@ -85,6 +86,12 @@ def bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     return filled.agg(F.transform(ordered, lambda x: x["word"]).alias("words")), blocks
 
 
+def probably_in(key: Column, words: DataFrame, blocks: int) -> Column:
+    """Whether the filter that ``bloom_filter`` made passes ``key``; it passes every listed one."""
+    bits = _bits(key)
+    return F.get(words.scalar(), _block(key, blocks)).bitwiseAND(bits) == bits
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = SITE_RULES) -> DataFrame:
     """Judge the url of every row of ``pages`` (page_id, url).
 
@@ -97,12 +104,10 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = S
     """
     url = F.col("url")
     unwanted = (listed.select(canonical(url_host(url), url_path(url)).alias("unwanted")).where("unwanted != ''").distinct())
-    words, blocks = bloom_filter(unwanted, "unwanted")
+    passes = probably_in(F.col("key"), *bloom_filter(unwanted, "unwanted"))
     parsed = (pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
               .withColumn("key", canonical(F.col("host"), F.col("path"))))
-    bits = _bits(F.col("key"))
-    probed = parsed.withColumn(
-        "maybe", F.get(words.scalar(), _block(F.col("key"), blocks)).bitwiseAND(bits) == bits)
+    probed = parsed.withColumn("maybe", passes)
     # A URL may fill a large part of the table: its rows are dealt over several copies of its list entry.
     salted = unwanted.select("unwanted", F.explode(F.array(*[F.lit(k) for k in range(SALTS)])).alias("copy"))
     hits = (probed.where("maybe").withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
