@@ -221,18 +221,20 @@ def staff_daily_report(mart: DataFrame, as_of, key: str) -> DataFrame:
     """Each person's morning figures in one row, keyed by ``key``.
 
     Yesterday's and month-to-date article views, the average over days with
-    views, articles published yesterday and yesterday's top article. The
-    pieces are per-person aggregates joined on the person key.
+    views, articles published yesterday and yesterday's top article. On the
+    first of a month the month has no views yet, and no average. The pieces are
+    per-person aggregates joined on the person key.
     """
     t = as_date(as_of)
     month = this_month(t)
     y = yesterday(t)
-    rows = scope(mart, month, [ITEM]).where(F.col(key).isNotNull())
+    rows = scope(mart, Period(min(month.start, y.start), t), [ITEM]).where(F.col(key).isNotNull())
+    this = F.col("event_date") >= F.lit(month.start)
     per_day = rows.groupBy(key, "event_date").agg(F.sum("total_views").alias("views"))
     base = per_day.groupBy(key).agg(
         F.sum(F.when(F.col("event_date") == F.lit(y.start), F.col("views"))).alias("_vy"),
-        F.sum("views").alias("views_month_to_date"),
-        F.count(F.lit(1)).alias("_days"))
+        F.sum(F.when(this, F.col("views")).otherwise(0)).alias("views_month_to_date"),
+        F.count_if(this).alias("_days"))
     pubs = (published(mart, t, y).where(F.col(key).isNotNull())
             .groupBy(key).agg(F.count_distinct("item_id").alias("_pub")))
     items = (rows.where((F.col("event_date") == F.lit(y.start)) & F.col("item_id").isNotNull())
@@ -243,7 +245,7 @@ def staff_daily_report(mart: DataFrame, as_of, key: str) -> DataFrame:
             .select(key,
                     F.coalesce("_vy", F.lit(0)).cast("bigint").alias("views_yesterday"),
                     "views_month_to_date",
-                    (F.col("views_month_to_date") / F.col("_days")).alias("avg_daily_views"),
+                    F.try_divide("views_month_to_date", "_days").alias("avg_daily_views"),
                     F.coalesce("_pub", F.lit(0)).cast("bigint").alias("articles_published_yesterday"),
                     "top_item_yesterday", "top_item_views")
             .orderBy(F.col("views_month_to_date").desc(), key))
