@@ -36,7 +36,7 @@ from newsdesk.plans.video import windowed_plays
 from newsdesk.sources import export, schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events, window_events
 from newsdesk.sources.tables import TableStore, files_state, is_folder, qualified, shared_root
-from newsdesk.streaming import live
+from newsdesk.streaming import live, sessions
 from newsdesk.warehouse import CONTENT_MART, VIDEO_MART, Warehouse
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
@@ -656,15 +656,19 @@ def top_videos(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> D
 
 # -- streams -----------------------------------------------------------------------
 
-def _stream(spark, data_dir, name, counts_fn, schema, keys, max_files_per_trigger=None) -> DataFrame:
+def _stream_source(spark, data_dir, max_files_per_trigger=None) -> tuple[DataFrame, TableStore]:
+    """The event stream of ``data_dir`` and the store that keeps its results and progress."""
     # A stream remembers files by path: a folder's new files continue it, while a
     # single file that was replaced holds other events and starts a new one.
     events_path = input_paths(data_dir)[0]
     purpose = "streams" if is_folder(spark, events_path) else f"streams-{files_state(spark, events_path)}"
-    wh = warehouse(spark, data_dir, purpose)
     events = live.read_event_stream(spark, f"{data_dir.rstrip('/')}/raw_events*.parquet", max_files_per_trigger)
-    return live.run_to_table(counts_fn(events), wh.store, name, schema, keys,
-                             checkpoint=f"{wh.store.root}/_checkpoints/{name}")
+    return events, warehouse(spark, data_dir, purpose).store
+
+
+def _stream(spark, data_dir, name, counts_fn, schema, keys) -> DataFrame:
+    events, store = _stream_source(spark, data_dir)
+    return live.run_to_table(counts_fn(events), store, name, schema, keys, checkpoint=f"{store.root}/_checkpoints/{name}")
 
 
 def stream_content_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -683,6 +687,17 @@ def stream_unique_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "daily_users", live.daily_users, live.DAILY_USERS, ["event_date", "platform"])
 
 
+def stream_finished_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading session that is over, delivered once while event files arrive in the order of their dates.
+
+    Views whose date does not fit their session are kept apart, in ``stray_views`` beside the sessions.
+    """
+    events, store = _stream_source(spark, data_dir)
+    for name, rows in (("stray_views", sessions.stray_views(events)), ("finished_sessions", sessions.finished_sessions(events))):
+        sessions.deliver(rows, store.path(name), f"{store.root}/_checkpoints/{name}")
+    return spark.read.schema(sessions.FINISHED_SESSIONS).parquet(store.path("finished_sessions"))
+
+
 # -- readers, sessions and input checks --------------------------------------------
 
 def _complete_days_views(spark: SparkSession, data_dir: str, t: dt.date) -> DataFrame:

@@ -119,13 +119,17 @@ def platform_of(cfg: SiteConfig = DEFAULT) -> Column:
             .when((prop == cfg.sport_property) & (name == "screen_view"), F.lit(PLATFORM_SPORT_APP)))
 
 
+def passes_web_rules(cfg: SiteConfig = DEFAULT, url_pattern: str | None = None) -> Column:
+    """False for a web row (by ``platform``) whose host or URL is not counted."""
+    return (F.col("platform") != PLATFORM_WEB) | (production_host(cfg) & allowed_url(url_pattern or cfg.excluded_url_pattern))
+
+
 def content_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: str | None = None) -> DataFrame:
     """Every counted view of all three platforms, from one scan.
 
     Web rows pass the host and URL filters; app rows carry NULL host, source
     and medium. Parameters that a platform does not use are NULL.
     """
-    pattern = url_pattern or cfg.excluded_url_pattern
     is_web = F.col("platform") == PLATFORM_WEB
 
     def web_only(c: Column) -> Column:
@@ -138,7 +142,7 @@ def content_views(events: DataFrame, cfg: SiteConfig = DEFAULT, url_pattern: str
             .where(F.col("event_name").isin("page_view", "screen_view"))
             .withColumn("platform", platform_of(cfg))
             .where(F.col("platform").isNotNull())
-            .where(~is_web | (production_host(cfg) & allowed_url(pattern)))
+            .where(passes_web_rules(cfg, url_pattern))
             .select(
                 "platform",
                 F.col("event_day").alias("event_date"),
