@@ -9,6 +9,7 @@ every relative period.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -56,6 +57,17 @@ def refresh_window(as_of: dt.date, lookback_days: int) -> tuple[dt.date, dt.date
     return as_of - dt.timedelta(days=lookback_days), as_of
 
 
+def spans(days: Iterable[dt.date], longest: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each stretch of consecutive ``days``, none longer than ``longest`` days."""
+    found: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(set(days)):
+        if found and (day - found[-1][1]).days == 1 and (day - found[-1][0]).days < longest:
+            found[-1] = found[-1][0], day
+        else:
+            found.append((day, day))
+    return found
+
+
 @dataclass(frozen=True)
 class Period:
     """Half-open date range ``[start, end)``."""

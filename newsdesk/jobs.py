@@ -345,6 +345,19 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs(spark, data_dir).events()
 
 
+def forget_inactive_readers(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
+    """Erase readers not seen for ``months`` from events, facts and marts; returns what was erased and is left per day.
+
+    This works on tables of its own, so the answers of the other jobs stay
+    complete. ``Warehouse.forget_readers`` does the same to any warehouse.
+    """
+    t = run_date(spark, data_dir, as_of)
+    wh = warehouse(spark, data_dir, "readers-forgotten")
+    wh.take_delivery(t)
+    wh.forget_readers(dates.add_months(t, -months))
+    return wh.erasure_report()
+
+
 # -- business questions over the content mart ---------------------------------------
 
 def audience_by_section(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

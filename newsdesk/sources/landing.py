@@ -138,3 +138,32 @@ def land_raw_events(spark: SparkSession, source_path: str, store: TableStore,
         contents = contents.unionByName(_contents(kept.join(found.drop("location"), kept["source_file"] == found["path"])))
     store.overwrite(FILES, contents.checkpoint())
     return landed_events(store)
+
+
+def inactive_readers(events: DataFrame, since: dt.date) -> DataFrame:
+    """Readers (non-empty ``user_pseudo_id``) without an event on or after ``since``, on any property."""
+    return (events.where("user_pseudo_id != ''").groupBy("user_pseudo_id").agg(F.max("event_day").alias("_last"))
+            .where(F.col("_last") < F.lit(since)).select("user_pseudo_id"))
+
+
+def without_readers(rows: DataFrame, readers: DataFrame) -> DataFrame:
+    """The rows of everybody else, and those without a reader."""
+    return rows.join(readers, "user_pseudo_id", "left_anti").select(*rows.columns)
+
+
+def erase_readers(store: TableStore, readers: DataFrame) -> None:
+    """Erase the readers' quarantined and landed rows; only partitions that hold such rows are written again.
+
+    ``readers`` must not be read from the tables any more. The file table still
+    tells how many rows were delivered.
+    """
+    bad = store.read(QUARANTINE)
+    if not bad.join(readers, "user_pseudo_id", "left_semi").isEmpty():
+        store.overwrite(QUARANTINE, without_readers(bad, readers).checkpoint())
+    landed = store.read(LANDED)
+    held = [tuple(r) for r in landed.join(readers, "user_pseudo_id", "left_semi").select("property", "event_day").distinct().collect()]
+    if held:
+        kept = without_readers(landed.where(_in(held) & F.col("event_day").isin(sorted({day for _, day in held}))), readers).checkpoint()
+        left = {tuple(r) for r in kept.select("property", "event_day").distinct().collect()}
+        store.overwrite_partitions(LANDED, kept)
+        store.clear_partitions(LANDED, [{"property": prop, "event_day": day} for prop, day in held if (prop, day) not in left])

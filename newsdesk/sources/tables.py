@@ -281,6 +281,10 @@ class TableStore:
         """All run dates recorded as finished for ``job`` and not to be redone."""
         return self._log().get(job, set())
 
+    def jobs(self) -> list[str]:
+        """The jobs with finished runs."""
+        return [job for job, done in self._log().items() if done]
+
     def last_run(self, job: str) -> dt.date | None:
         """The latest run date recorded as finished for ``job``."""
         return max(self.finished_runs(job), default=None)

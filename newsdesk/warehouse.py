@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsdesk.config import DEFAULT, V1, V2, FactVersion, SiteConfig
-from newsdesk.functions.dates import as_date, refresh_window, retention_cutoff
+from newsdesk.functions.dates import as_date, refresh_window, retention_cutoff, spans
+from newsdesk.functions.sketches import estimate
 from newsdesk.operators.extract import content_views
 from newsdesk.plans.content import aggregate_views, fact_from_groups
 from newsdesk.plans.marts import content_mart, video_mart
@@ -44,7 +45,7 @@ from newsdesk.plans.video import aggregate_plays, fact_from_plays
 from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day, read_raw_events, window_events
 from newsdesk.sources.rosters import load_authors, load_editors
-from newsdesk.sources.landing import FILES, LANDED, land_raw_events, landed_events
+from newsdesk.sources.landing import FILES, LANDED, erase_readers, inactive_readers, land_raw_events, landed_events, without_readers
 from newsdesk.sources.tables import TableStore, files_state
 
 CONTENT_TABLES = {"v2": "content_daily", "v1": "content_daily_v1"}
@@ -113,17 +114,18 @@ class Warehouse:
         self.store.ensure(name, CONTENT_SCHEMAS[kind])
         return name, version.retention_months(self.cfg)
 
-    def _rows(self, kind: str, first_run: dt.date, last_run: dt.date) -> tuple[DataFrame, DataFrame]:
-        """Aggregated events of the runs' dates, and the fact rows that the runs leave.
+    def _rows(self, kind: str, first_run: dt.date, last_run: dt.date, events: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Aggregated events (all, or those given) of the runs' dates, and the fact rows that the runs leave.
 
         The aggregated events are checkpointed once: both the dictionaries and
         the output read them, and their dates are the dates that get rows.
         """
+        events = self.events() if events is None else events
         if kind == "video":
-            groups = aggregate_plays(self.events(), first_run, last_run, self.cfg).checkpoint(eager=True)
+            groups = aggregate_plays(events, first_run, last_run, self.cfg).checkpoint(eager=True)
             return groups, fact_from_plays(groups, first_run, last_run, self.cfg)
         version: FactVersion = V2 if kind == "v2" else V1
-        groups = aggregate_views(self.events(), first_run, last_run, self.cfg, version).checkpoint(eager=True)
+        groups = aggregate_views(events, first_run, last_run, self.cfg, version).checkpoint(eager=True)
         return groups, fact_from_groups(groups, first_run, last_run, self.cfg, version)
 
     def _runs(self, kind: str, first_run: dt.date, last_run: dt.date) -> None:
@@ -346,20 +348,82 @@ class Warehouse:
             self.refresh_chain(day)
             day += one
 
-    def delivery_report(self) -> DataFrame:
-        """Per landed event day: its deliveries and rows, and what the facts and marts count of it.
+    def _delivered(self) -> DataFrame:
+        """Per landed event day: its deliveries and the rows that came with them.
 
         A delivery is one file or folder inside the export's folder.
         """
         inside = F.substring_index("path", f"/{self.events_path.rstrip('/').rpartition('/')[2]}/", -1)
-        landed = (self.store.read(FILES).where("property IS NOT NULL AND event_day IS NOT NULL").groupBy("event_day")
-                  .agg(F.count_distinct(F.substring_index(inside, "/", 1)).cast("int").alias("deliveries"), F.sum("row_count").alias("landed_rows")))
-        for name, table, measure in (("content_views", self.fact("v2"), "total_views"), ("video_plays", self.fact("video"), "total_video_plays"),
-                                     ("content_mart_views", self.store.read(CONTENT_MART), "total_views"),
-                                     ("video_mart_plays", self.store.read(VIDEO_MART), "total_video_plays")):
-            counted = table.groupBy(F.col("event_date").alias("event_day")).agg(F.sum(measure).alias("_counted"))
-            landed = landed.join(counted, "event_day", "left").withColumn(name, F.coalesce("_counted", F.lit(0))).drop("_counted")
-        return landed.orderBy("event_day")
+        return (self.store.read(FILES).where("property IS NOT NULL AND event_day IS NOT NULL").groupBy("event_day")
+                .agg(F.count_distinct(F.substring_index(inside, "/", 1)).cast("int").alias("deliveries"), F.sum("row_count").alias("landed_rows")))
+
+    def _with_counts(self, days: DataFrame, **more: tuple[DataFrame, F.Column]) -> DataFrame:
+        """What the facts and marts count of each event day, 0 where they have no rows.
+
+        ``more`` names further columns, each an aggregate of a table with ``event_date``.
+        """
+        counts = {"content_views": (self.fact("v2"), F.sum("total_views")), "video_plays": (self.fact("video"), F.sum("total_video_plays")),
+                  "content_mart_views": (self.store.read(CONTENT_MART), F.sum("total_views")),
+                  "video_mart_plays": (self.store.read(VIDEO_MART), F.sum("total_video_plays"))}
+        for name, (table, measure) in (counts | more).items():
+            counted = table.groupBy(F.col("event_date").alias("event_day")).agg(measure.alias("_counted"))
+            days = days.join(counted, "event_day", "left").withColumn(name, F.coalesce("_counted", F.lit(0))).drop("_counted")
+        return days.orderBy("event_day")
+
+    def delivery_report(self) -> DataFrame:
+        """Per landed event day: its deliveries and rows, and what the facts and marts count of it."""
+        return self._with_counts(self._delivered())
+
+    # -- erasure -----------------------------------------------------------------
+    def forget_readers(self, since) -> None:
+        """Erase readers not seen on or after the day ``since`` from landed events, facts and marts.
+
+        Fact dates that counted one of their events, or whose item metadata may come
+        from one, are counted again without them; all others stay as they are. The
+        landed rows go last, so calling it again after a stop finds the same readers
+        and finishes the work. Other stored summaries are made anew when next asked for.
+
+        The export's own files are not touched. If it delivers such rows again, call this again.
+        """
+        landed = landed_events(self.store)
+        readers = inactive_readers(landed, as_date(since)).checkpoint()
+        gone = landed.join(readers, "user_pseudo_id", "left_semi")
+        days = [r[0] for r in gone.select("event_day").distinct().collect()]
+        if days:
+            kept, recounted = without_readers(landed, readers), {}
+            for kind, mart in (("v2", CONTENT_MART), ("v1", None), ("video", VIDEO_MART)):
+                recounted |= {self._fact_table(kind)[0]: kind, mart: kind}
+                self._recount(kind, mart, days, kept)
+            for job in self.store.jobs():
+                if job not in recounted and not job.startswith(ROSTERS_USED):
+                    self.store.redo_all(job)
+        erase_readers(self.store, readers)
+
+    def _recount(self, kind: str, mart: str | None, days: list[dt.date], events: DataFrame) -> None:
+        """Make the stored fact dates that events of ``days`` can change, and the mart's, anew from ``events``."""
+        table, months = self._fact_table(kind)
+        newest = self.store.newest_run(table)
+        if newest is None:
+            return
+        cutoff, lookback = retention_cutoff(newest, months), dt.timedelta(days=self.cfg.lookback_days)
+        window = [dt.timedelta(days=k) for k in range(self.cfg.lookback_days + 1)]
+        for first, last in spans((day - back for day in days for back in window if cutoff <= day - back <= newest), self.batch_days):
+            asked = F.col("event_date").between(F.lit(first), F.lit(last))
+            groups, rows = self._rows(kind, min(first + lookback, newest), min(last + lookback, newest), events)
+            self.store.replace_dates(table, rows, first, last, [r[0] for r in groups.where(asked).select("event_date").distinct().collect()])
+            if mart and self.store.last_run(mart):
+                self._mart_kind(mart)
+                new = self._mart_rows(mart, self.fact(kind).where(asked)).checkpoint()
+                self.store.replace_dates(mart, new, first, last, [r[0] for r in new.select("event_date").distinct().collect()])
+
+    def erasure_report(self) -> DataFrame:
+        """Per event day ever landed: rows erased since and kept, and what the facts and marts count of it."""
+        left = landed_events(self.store).groupBy("event_day").agg(F.count("*").alias("_left"))
+        kept = F.coalesce("_left", F.lit(0))
+        days = self._delivered().join(left, "event_day", "left").select(
+            "event_day", (F.col("landed_rows") - kept).alias("erased_events"), kept.alias("kept_events"))
+        counted = self._with_counts(days, content_users=(self.fact("v2"), estimate("users_sketch")))
+        return counted.select("event_day", "erased_events", "kept_events", "content_views", "content_users", "video_plays", "content_mart_views", "video_mart_plays")
 
     def window_summary(self, as_of) -> DataFrame:
         """Rows and measure totals per table and window date, for checking a morning run."""
