@@ -151,11 +151,17 @@ def classify_main_app_screen_views(spark: SparkSession, data_dir: str, as_of=Non
                         classify.main_app_type_v2().alias("page_type"))
 
 
-def _sport_fill(views: DataFrame) -> DataFrame:
-    """Replace each row's section with the greatest section of its item (NULL item is one group)."""
-    fill = views.groupBy(F.col("item_id").alias("_item")).agg(F.max("vertical_name").alias("_fill"))
-    return (views.join(fill, views["item_id"].eqNullSafe(fill["_item"]), "left")
-            .withColumn("vertical_name", F.col("_fill")).drop("_item", "_fill"))
+def _sport_fill(views: DataFrame, parts: int = 64) -> DataFrame:
+    """Replace each row's section with the greatest section of its item (NULL item is one group).
+
+    Rows without an item may be a third of all, so they are dealt over ``parts`` join keys.
+    """
+    every, one = F.sequence(F.lit(0), F.lit(parts - 1)), F.array(F.lit(0))
+    fill = (views.groupBy(F.col("item_id").alias("_item")).agg(F.max("vertical_name").alias("_fill"))
+            .withColumn("_part", F.explode(F.when(F.col("_item").isNull(), every).otherwise(one))))
+    part = F.when(views["item_id"].isNull(), F.pmod(F.xxhash64("user_pseudo_id", "event_timestamp"), F.lit(parts)).cast("int")).otherwise(0)
+    return (views.join(fill, views["item_id"].eqNullSafe(fill["_item"]) & (part == fill["_part"]), "left")
+            .withColumn("vertical_name", F.col("_fill")).drop("_item", "_fill", "_part"))
 
 
 def classify_sport_app_screen_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
