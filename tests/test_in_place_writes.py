@@ -1,8 +1,10 @@
 """Rows that already lie together by date are written without another shuffle."""
 
 from builders import event, events_df
+from newsdesk.plans.content import regroup
 from newsdesk.sources.landing import land_raw_events, landed_events
 from newsdesk.sources.tables import TableStore
+from pyspark.sql import functions as F
 
 DAYS = [f"202612{day:02d}" for day in range(1, 9)]
 
@@ -24,3 +26,21 @@ def test_days_in_few_files_land_without_a_shuffle_and_scattered_days_with_one(sp
     in_order, apart = landed(spark, f"{scratch_dir}/ordered", ordered), landed(spark, f"{scratch_dir}/scattered", scattered)
     assert in_order == ([True], [(day, f"u{k}") for day in DAYS for k in range(3)])
     assert apart == ([False], [(day, f"u{k}") for day in DAYS for k in range(6)])
+
+
+def test_one_shuffle_groups_rows_and_brings_dates_together(spark):
+    views = (spark.range(600).select(F.expr("date_add(DATE'2026-12-01', CAST(id % 5 AS INT))").alias("event_date"),
+                                     F.expr("IF(id % 3 = 0, NULL, id % 7)").alias("item_id"), F.lit(1).alias("total_views"),
+                                     F.col("id").cast("string").alias("user"))
+             .groupBy("event_date", "item_id", "user").agg(F.sum("total_views").alias("total_views"), F.hll_sketch_agg("user", 15).alias("users_sketch"))
+             .withColumn("sessions_sketch", F.col("users_sketch")).localCheckpoint())
+    dims = ("event_date", "item_id")
+    dealt = regroup(views, dims, day_parts=2)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    tasks = dealt.select("event_date", F.spark_partition_id().alias("task")).distinct().groupBy("event_date").count()
+    assert tasks.agg(F.max("count")).first()[0] <= 2
+
+    def answers(df):
+        return {(r[0], r[1]): tuple(r[2:]) for r in df.select(*dims, "total_views", F.hll_sketch_estimate("users_sketch")).collect()}
+
+    assert answers(dealt) == answers(regroup(views, dims)) and len(answers(dealt)) == dealt.count()
