@@ -2,6 +2,7 @@
 
 from builders import event, events_df
 from newsdesk.plans.content import regroup
+from newsdesk.sources import landing
 from newsdesk.sources.landing import land_raw_events, landed_events
 from newsdesk.sources.tables import TableStore
 from pyspark.sql import functions as F
@@ -28,6 +29,20 @@ def test_days_in_few_files_land_without_a_shuffle_and_scattered_days_with_one(sp
     assert apart == ([False], [(day, f"u{k}") for day in DAYS for k in range(6)])
 
 
+def test_only_files_with_a_little_of_many_days_are_shuffled(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_A_FILE", 3)
+    # Six groups of files, each in the order of its days, and one file with a late row of every day.
+    ordered = [[event(day=day, user=f"u{k}-{n}") for day in DAYS[half:half + 4] for n in range(3)] for k in range(6) for half in (0, 4)]
+    late = [event(day=day, user="late") for day in DAYS]
+    plans, write = [], TableStore._prepared
+    monkeypatch.setattr(TableStore, "_prepared", lambda *args: plans.append(write(*args)) or plans[-1])
+    in_place, rows = landed(spark, f"{scratch_dir}/groups", [*ordered, late])
+    assert in_place == [True]
+    assert rows == sorted([(day, f"u{k}-{n}") for day in DAYS for k in range(6) for n in range(3)] + [(day, "late") for day in DAYS])
+    moved = [df for df in plans if "row_hash" in df.columns][0]._jdf.queryExecution().optimizedPlan().toString()
+    assert moved.count("RebalancePartitions") == 1 and moved.count("Relation ") == 2
+
+
 def test_one_shuffle_groups_rows_and_brings_dates_together(spark):
     views = (spark.range(600).select(F.expr("date_add(DATE'2026-12-01', CAST(id % 5 AS INT))").alias("event_date"),
                                      F.expr("IF(id % 3 = 0, NULL, id % 7)").alias("item_id"), F.lit(1).alias("total_views"),
