@@ -27,9 +27,11 @@ SESSION_LENGTHS = schemas.columns("event_date DATE, landing_page_type STRING, se
 
 def section_readers(views: DataFrame) -> DataFrame:
     """One sketch of the article readers of each section and day; ``SECTION_READERS``."""
-    known = with_reader(views).where((event_page_type() == ITEM) & (F.col("vertical_name") != ""))
-    return known.groupBy("event_date", F.col("vertical_name").alias("section")).agg(
-        F.theta_sketch_agg("user_pseudo_id", F.lit(READERS_LG_K)).alias("readers"))
+    # The page type is not a filter: a filter would look its parameters up again for every rule.
+    reader = F.when(event_page_type() == ITEM, F.col("user_pseudo_id"))
+    known = with_reader(views).where("vertical_name != ''").groupBy("event_date", F.col("vertical_name").alias("section"))
+    return (known.agg(F.theta_sketch_agg(reader, F.lit(READERS_LG_K)).alias("readers"), F.count(reader).alias("_views"))
+            .where("_views > 0").drop("_views"))
 
 
 def section_overlap(summaries: DataFrame, periods: dict[str, Period]) -> DataFrame:
