@@ -23,8 +23,9 @@ BLOCK_ARTICLES = 500
 
 def article_readers(views: DataFrame) -> DataFrame:
     """(item_id, user_pseudo_id): who read which article, once each."""
-    return (with_reader(views).where(event_page_type() == ITEM)
-            .select(strip("item_id").alias("item_id"), "user_pseudo_id").where("item_id != ''").distinct())
+    # The page type is not a filter: a filter would look its parameters up again for every rule.
+    return (with_reader(views).groupBy(strip("item_id").alias("item_id"), "user_pseudo_id").agg(F.bool_or(event_page_type() == ITEM).alias("_read"))
+            .where("item_id != '' AND _read").drop("_read"))
 
 
 def _shared_readers(reads: DataFrame, block_articles: int) -> tuple[DataFrame, DataFrame]:

@@ -4,9 +4,14 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from builders import event, events_df
 from newsdesk import jobs
+from newsdesk.operators.extract import content_views
+from newsdesk.plans.affinity import article_readers
 from newsdesk.plans.content import aggregate_views, content_fact
+from newsdesk.plans.summaries import section_readers
 from newsdesk.sources import schemas
+from newsdesk.sources.raw_events import event_day
 
 AS_OF = dt.date(2026, 12, 31)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -42,3 +47,10 @@ def test_marts_hold_sketches_and_answers_hold_counts(spark, sf001):
     answer = jobs.audience_by_platform(spark, sf001, AS_OF)
     assert answer.schema["unique_users"].dataType == T.LongType()
     assert [f.name for f in mart.schema.fields] == schemas.CONTENT_MART.fieldNames()
+
+
+def test_article_views_look_parameters_up_once(spark):
+    views = content_views(events_df(spark, [event()]).withColumn("event_day", event_day()))
+    for rows in (section_readers(views), article_readers(views)):
+        # Eight parameters make a page type, and the filters read two or three of them.
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") <= 16
