@@ -1,8 +1,9 @@
 """Rows that already lie together by date are written without another shuffle."""
 
-from builders import event, events_df
+from builders import day, event, events_df, fact_df
 from newsdesk.plans.content import regroup
-from newsdesk.sources import landing
+from newsdesk.plans.marts import content_mart
+from newsdesk.sources import landing, schemas
 from newsdesk.sources.landing import land_raw_events, landed_events
 from newsdesk.sources.tables import TableStore
 from pyspark.sql import functions as F
@@ -59,3 +60,15 @@ def test_one_shuffle_groups_rows_and_brings_dates_together(spark):
         return {(r[0], r[1]): tuple(r[2:]) for r in df.select(*dims, "total_views", F.hll_sketch_estimate("users_sketch")).collect()}
 
     assert answers(dealt) == answers(regroup(views, dims)) and len(answers(dealt)) == dealt.count()
+
+
+def test_the_content_mart_is_made_without_a_shuffle_of_the_fact(spark):
+    fact = fact_df(spark, schemas.CONTENT_DAILY, [dict(event_date=day(f"2026-12-0{k}"), item_author_provider=" Dana ", vertical_name="news", total_views=k, users=[f"u{k}"])
+                                                  for k in (1, 2)]).localCheckpoint()
+    # Made up for the test: an author listed twice in the same way, and once in another section.
+    authors = spark.createDataFrame([("Dana", "news", "2"), ("Dana ", "news", "2"), ("Dana", "sport", "2")], schemas.AUTHORS)
+    mart = content_mart(fact, authors, spark.createDataFrame([], schemas.EDITORS))
+    rows = sorted((r.event_date.day, r.author_main_section, r.total_views) for r in mart.select("event_date", "author_main_section", "total_views").collect())
+    assert rows == [(1, "news", 2), (1, "sport", 1), (2, "news", 4), (2, "sport", 2)]
+    moved = [line for line in mart._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("event_date" in line for line in moved)
