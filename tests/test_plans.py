@@ -10,6 +10,7 @@ from newsdesk.operators.extract import content_views
 from newsdesk.plans.affinity import article_readers
 from newsdesk.plans.content import aggregate_views, content_fact
 from newsdesk.plans.summaries import section_readers
+from newsdesk.plans.video import video_fact
 from newsdesk.sources import schemas
 from newsdesk.sources.raw_events import event_day
 
@@ -54,3 +55,14 @@ def test_article_views_look_parameters_up_once(spark):
     for rows in (section_readers(views), article_readers(views)):
         # Eight parameters make a page type, and the filters read two or three of them.
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") <= 16
+
+
+def test_item_metadata_is_not_copied_to_every_run(spark):
+    # Made up for the test: a headline that changes while several runs still cover its first day.
+    rows = [event(f"202612{day:02d}", day, name=name, user="u", params={"item_id": 7, "item_title": f"title {day}"})
+            for day in (1, 6, 8, 20, 22, 27) for name in ("page_view", "Video")]
+    for fact in (content_fact, video_fact):
+        left = fact(events_df(spark, rows), dt.date(2026, 12, 6), dt.date(2026, 12, 27))
+        assert "Generate" not in left._jdf.queryExecution().optimizedPlan().toString()
+        titles = {r.event_date.day: r.item_title for r in left.select("event_date", "item_title").collect()}
+        assert titles == {1: "title 6", 6: "title 8", 8: "title 8", 20: "title 22", 22: "title 27", 27: "title 27"}
