@@ -44,6 +44,18 @@ def test_only_files_with_a_little_of_many_days_are_shuffled(spark, scratch_dir,
     assert moved.count("RebalancePartitions") == 1 and moved.count("Relation ") == 2
 
 
+def test_a_file_with_late_rows_keeps_its_own_day_out_of_the_shuffle(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_A_FILE", 3)
+    ordered = [[event(day=day, user=f"u{k}-{n}") for day in DAYS[half:half + 4] for n in range(3)] for k in range(6) for half in (0, 4)]
+    last = [event(day=day, user="late") for day in DAYS] + [event(day="20261209", user=f"own-{n}") for n in range(5)]
+    plans, write = [], TableStore._prepared
+    monkeypatch.setattr(TableStore, "_prepared", lambda *args: plans.append(write(*args)) or plans[-1])
+    in_place, rows = landed(spark, f"{scratch_dir}/groups", [*ordered, last])
+    assert in_place == [True] and len(rows) == 6 * 8 * 3 + 8 + 5
+    moved = [df for df in plans if "row_hash" in df.columns][0]._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert len(moved) == 2 and "20261208" in moved[1] and "20261209" not in moved[1]
+
+
 def test_one_shuffle_groups_rows_and_brings_dates_together(spark):
     views = (spark.range(600).select(F.expr("date_add(DATE'2026-12-01', CAST(id % 5 AS INT))").alias("event_date"),
                                      F.expr("IF(id % 3 = 0, NULL, id % 7)").alias("item_id"), F.lit(1).alias("total_views"),
