@@ -74,6 +74,14 @@ def test_tables_are_as_if_the_readers_had_never_come(spark, scratch_dir, data_ro
     assert report[D(2026, 12, 25)] == (0, 1, 1, 1, 0, 1, 0)
 
 
+def test_facts_are_counted_again_without_joining_events_to_readers_each_time(spark, scratch_dir, data_root, monkeypatch):
+    rosters = [os.path.join(data_root, "sf0.001", f"{name}.parquet") for name in ("authors", "editors")]
+    wh, plans = built(spark, scratch_dir, STAYING + GOING, rosters), []
+    monkeypatch.setattr(wh, "_recount", lambda kind, mart, days, events: plans.append(events._jdf.queryExecution().optimizedPlan().toString()))
+    wh.forget_readers(SINCE)
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
+
+
 def test_spans_join_consecutive_days():
     days = [D(2026, 1, k) for k in (9, 1, 2, 3, 3, 4, 7)]
     assert spans(days, 3) == [(D(2026, 1, 1), D(2026, 1, 3)), (D(2026, 1, 4),) * 2, (D(2026, 1, 7),) * 2, (D(2026, 1, 9),) * 2]
